@@ -74,12 +74,16 @@ def dim_entities(parsed: DataFrame, run_ts: str = RUN_TS) -> DataFrame:
 
 
 def dim_contacts(parsed: DataFrame, run_ts: str = RUN_TS) -> DataFrame:
+    return dim_contacts_from_contacts(stg_contacts(parsed, run_ts), run_ts)
+
+
+def dim_contacts_from_contacts(contacts: DataFrame, run_ts: str = RUN_TS) -> DataFrame:
     """People matched across entities on normalised name and phone, with versions.
 
     A version is a distinct spelling of the person's details at one load time.
     Role and entity figures cover all of a person's rows, not one version.
     """
-    c = stg_contacts(parsed, run_ts).withColumn(
+    c = contacts.withColumn(
         "contact_key",
         surrogate_key(normalize_text("contact_name"), strip_first_non_digit("phone_number")),
     )
@@ -113,12 +117,16 @@ def dim_contacts(parsed: DataFrame, run_ts: str = RUN_TS) -> DataFrame:
 
 
 def dim_location(parsed: DataFrame, run_ts: str = RUN_TS) -> DataFrame:
+    return dim_location_from_addresses(stg_addresses(parsed, run_ts), run_ts)
+
+
+def dim_location_from_addresses(addresses: DataFrame, run_ts: str = RUN_TS) -> DataFrame:
     """Addresses merged on a normalised form; the commonest spelling of each part wins.
 
     The raw state is part of the grain, so ``va`` and ``VA`` give two rows with
     one location key.
     """
-    a = stg_addresses(parsed, run_ts)
+    a = addresses
     key = ["address_id", "ce_id", "address_type"]
     rest = [c for c in a.columns if c not in key and c != "loaded_at"]
     a = latest_per_key(a, key, [F.col("loaded_at").desc(), *tie_break(rest)])
