@@ -47,7 +47,9 @@ from registry_lake.plans.staging import (
     stg_contacts,
 )
 
-LATEST_FIRST = [F.col("loaded_at").desc(), F.col("source_edited_at").desc_nulls_first()]
+def latest_first() -> list:
+    """Newest load first, then newest edit with unknown edits ahead."""
+    return [F.col("loaded_at").desc(), F.col("source_edited_at").desc_nulls_first()]
 
 
 def dim_entities(parsed: DataFrame, run_ts: str = RUN_TS) -> DataFrame:
@@ -59,7 +61,7 @@ def dim_entities(parsed: DataFrame, run_ts: str = RUN_TS) -> DataFrame:
     doc = F.col("doc")
     wide = with_entity(parsed, address_items(doc).alias("_addr"), contact_items(doc).alias("_ct"))
     wide = wide.select("*", *address_pivot_columns(F.col("_addr")), *contact_pivot_columns(F.col("_ct")))
-    latest = latest_per_key(wide.drop("_addr", "_ct"), ["ce_id"], LATEST_FIRST)
+    latest = latest_per_key(wide.drop("_addr", "_ct"), ["ce_id"], latest_first())
     out = latest.select(
         surrogate_key("ce_id").alias("entity_key"),
         "ce_id", "id_340b", "entity_name", "entity_type", "sub_name", "is_participating",
@@ -220,7 +222,7 @@ def fact_provider_participation(parsed: DataFrame, as_of: str = AS_OF, run_ts: s
         m_loaded.alias("_m_loaded"),
         n_loaded.alias("_n_loaded"),
     )
-    latest = latest_per_key(wide, ["ce_id"], LATEST_FIRST)
+    latest = latest_per_key(wide, ["ce_id"], latest_first())
     eot, bot = ts_lit(END_OF_TIME), ts_lit(BEGINNING_OF_TIME)
     out = latest.select(
         surrogate_key("ce_id").alias("entity_key"),
