@@ -15,6 +15,13 @@ from registry_lake.functions.columns import col_of
 # JSON white space before the first token of a document.
 _LEADING_OBJECT = r"^[ \t\r\n]*\{"
 
+# JSON string literals, including escaped quotes; the unrolled possessive form
+# keeps Java's matcher from recursing once per character on long strings.
+STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+# Characters that give a JSON text its structure once strings are blanked.
+_STRUCTURE = "{}[]:,\""
+
 
 def parse_document(text: Column | str) -> Column:
     """Strict parse: malformed text fails the job."""
@@ -26,9 +33,50 @@ def try_parse_document(text: Column | str) -> Column:
     return F.try_parse_json(col_of(text))
 
 
+def _signature(text: Column) -> Column:
+    """Counts of each structural character and of bare scalar tokens, strings blanked."""
+    blanked = F.regexp_replace(text, STRING_LITERAL, '""')
+    skeleton = F.regexp_replace(blanked, r'[^{}\[\]:,"]', "")
+    counts = [
+        F.length(skeleton) - F.length(F.replace(skeleton, F.lit(ch), F.lit(""))) for ch in _STRUCTURE
+    ]
+    return F.array(*counts, F.regexp_count(blanked, F.lit(r'[^\s{}\[\]:,"]+')))
+
+
+def _count(text: Column, ch: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+
+
+def is_single_value(text: Column | str, parsed: Column) -> Column:
+    """True when ``text`` holds exactly one JSON value and nothing after it.
+
+    Spark's parser stops after the first complete value and ignores the rest of
+    the text, so a second document or trailing junk would pass unnoticed. A
+    text with nothing extra has the same structure counts as its own canonical
+    re-serialisation; anything after the first value changes at least one.
+    """
+    t = col_of(text)
+    return parsed.isNotNull() & (_signature(t) == _signature(F.to_json(parsed)))
+
+
+def json_object_check(text: Column | str, parsed: Column, canon: Column) -> Column:
+    """True when ``text`` is exactly one valid JSON object; ``canon`` is ``to_json(parsed)``.
+
+    Cheap exact test: the text must start with ``{`` and end with ``}`` (JSON
+    white space aside), and hold no more ``}`` than its canonical form. Trailing
+    content after the object either fails the end test or adds a ``}``. Only a
+    text that spells a brace as a ``\\u007d`` escape needs the full structure test.
+    """
+    t = col_of(text)
+    framed = t.rlike(_LEADING_OBJECT) & F.rtrim(t, F.lit(" \t\r\n")).endswith("}")
+    not_more = _count(t, "}") <= _count(canon, "}")
+    exact = F.when(t.contains("\\u007"), is_single_value(t, parsed)).otherwise(F.lit(True))
+    return parsed.isNotNull() & framed & not_more & exact
+
+
 def is_json_object(text: Column | str, parsed: Column) -> Column:
     """True when ``text`` is exactly one valid JSON object."""
-    return parsed.isNotNull() & col_of(text).rlike(_LEADING_OBJECT)
+    return json_object_check(text, parsed, F.to_json(parsed))
 
 
 def text_at(v: Column, path: str) -> Column:
@@ -77,3 +125,7 @@ def canonical_json(v: Column) -> Column:
 def content_hash(v: Column) -> Column:
     """Lowercase hex SHA-256 of the canonical JSON text."""
     return F.sha2(canonical_json(v), 256)
+
+
+def hash_of_canonical(canon: Column) -> Column:
+    return F.sha2(canon, 256)

@@ -14,16 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registry_lake.functions.json import is_json_object, try_parse_document
+from registry_lake.functions.json import STRING_LITERAL, is_json_object, try_parse_document
 
-# JSON string literals, including escaped quotes; the unrolled possessive form
-# keeps Java's matcher from recursing once per character on long strings.
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def nesting_depth(text: Column) -> Column:
     """Deepest bracket nesting of JSON text, ignoring brackets inside strings."""
-    brackets = F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, ""), r"[^\[\]{}]", "")
+    brackets = F.regexp_replace(F.regexp_replace(text, STRING_LITERAL, ""), r"[^\[\]{}]", "")
     chars = F.filter(F.split(brackets, ""), lambda c: c != "")
     init = F.struct(F.lit(0).alias("d"), F.lit(0).alias("m"))
 

@@ -45,11 +45,20 @@ def utc_now() -> dt.datetime:
 
 
 class Warehouse:
-    """A warehouse rooted at one shared folder."""
+    """A warehouse rooted at one shared folder, written by one loader at a time.
+
+    The last load id, the current raw version and the applied sources are read
+    from the folder once and then kept up to date as this object writes, so a
+    load costs no extra scans of the audit log. A new object (after a restart)
+    reads them again.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._max_id: int | None = None
+        self._current: int | None = None
+        self._applied: set[str] | None = None
 
     # -- model layers -------------------------------------------------------
     def table_path(self, layer: str, name: str) -> str:
@@ -83,6 +92,7 @@ class Warehouse:
         raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA]).write.mode("overwrite").parquet(self.raw_path(0))
         history.select(*[F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA]).write.mode("overwrite").parquet(self.audit_path)
         self.spark.createDataFrame([], APPLIED_SCHEMA).write.mode("overwrite").parquet(self.applied_path)
+        self._max_id, self._current, self._applied = None, 0, set()
         return self
 
     def audit(self) -> DataFrame:
@@ -92,17 +102,25 @@ class Warehouse:
         return self.spark.read.schema(APPLIED_SCHEMA).parquet(self.applied_path)
 
     def next_load_id(self) -> int:
-        top = self.audit().agg(F.max("load_id")).first()[0]
-        return int(top or 0) + 1
+        if self._max_id is None:
+            top = self.audit().agg(F.max("load_id")).first()[0]
+            self._max_id = int(top or 0)
+        return self._max_id + 1
 
     def append_audit(self, rows: list[tuple]) -> None:
         self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+        if self._max_id is not None:
+            self._max_id = max([self._max_id] + [int(r[0]) for r in rows])
 
     def record_applied(self, load_id: int, source: str, batch_id: int | None, status: str,
                        start_time: dt.datetime, end_time: dt.datetime, records: int,
                        error_message: str | None) -> None:
         row = (load_id, source, batch_id, status, start_time, end_time, records, error_message)
         self.spark.createDataFrame([row], APPLIED_SCHEMA).coalesce(1).write.mode("append").parquet(self.applied_path)
+        if self._applied is not None:
+            self._applied.add(source)
+        if status == "COMPLETED" and self._current is not None:
+            self._current = max(self._current, load_id)
 
     def repair_audit(self) -> None:
         """Add the final audit row of any finished load whose row was lost in a stop."""
@@ -115,12 +133,17 @@ class Warehouse:
             self.append_audit(lost)
 
     def was_applied(self, source: str) -> bool:
-        return not self.applied().filter(F.col("source") == source).isEmpty()
+        if self._applied is None:
+            # one row per finished load: bounded by the number of files ever loaded
+            self._applied = {r[0] for r in self.applied().select("source").distinct().collect()}
+        return source in self._applied
 
     def current_load_id(self) -> int:
         """The newest load whose raw table was published, or 0 for the starting table."""
-        done = self.applied().filter(F.col("status") == "COMPLETED").agg(F.max("load_id")).first()[0]
-        return int(done or 0)
+        if self._current is None:
+            done = self.applied().filter(F.col("status") == "COMPLETED").agg(F.max("load_id")).first()[0]
+            self._current = int(done or 0)
+        return self._current
 
     def current_raw(self) -> DataFrame:
         return self.spark.read.schema(RAW_SCHEMA).parquet(self.raw_path(self.current_load_id()))
