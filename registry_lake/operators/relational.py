@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 from registry_lake.functions.columns import END_OF_TIME, col_of, ts_lit
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Keep later filters from re-evaluating expensive columns such as a JSON parse.
+
+    Catalyst pushes a filter below the projection that defines its columns by
+    copying their expressions, which would parse every document twice. A
+    filter is never pushed below a generator's output, so the rows pass
+    through a one-element ``inline``.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def require(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Drop rows where any listed column is NULL."""
     return df.dropna(subset=list(cols))

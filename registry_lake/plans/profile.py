@@ -18,19 +18,37 @@ from registry_lake.functions.json import STRING_LITERAL, is_json_object, try_par
 
 
 
-def nesting_depth(text: Column) -> Column:
-    """Deepest bracket nesting of JSON text, ignoring brackets inside strings."""
-    brackets = F.regexp_replace(F.regexp_replace(text, STRING_LITERAL, ""), r"[^\[\]{}]", "")
-    chars = F.filter(F.split(brackets, ""), lambda c: c != "")
+def _max_nesting(marks: Column, opening: tuple[str, ...]) -> Column:
+    """Deepest nesting in a string made only of opening and closing marks."""
+    chars = F.filter(F.split(marks, ""), lambda c: c != "")
     init = F.struct(F.lit(0).alias("d"), F.lit(0).alias("m"))
 
     def step(acc: Column, c: Column) -> Column:
-        d = acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1)
+        d = acc["d"] + F.when(c.isin(*opening), 1).otherwise(-1)
         return F.struct(d.alias("d"), F.greatest(acc["m"], d).alias("m"))
 
     return F.aggregate(chars, init, step, lambda acc: acc["m"])
 
 
+def nesting_depth(text: Column) -> Column:
+    """Deepest bracket nesting of JSON text, ignoring brackets inside strings."""
+    brackets = F.regexp_replace(F.regexp_replace(text, STRING_LITERAL, ""), r"[^\[\]{}]", "")
+    return _max_nesting(brackets, ("{", "["))
+
+
+def document_depth(text: Column, v: Column) -> Column:
+    """Deepest container nesting of a parsed document.
+
+    Counted on the document's variant schema, which is much shorter than its
+    text (array elements of one shape share one entry). A schema that shows a
+    ``VARIANT`` hides the shapes of a mixed array, so such documents fall back
+    to counting the brackets of their text. Quoted field names are removed first.
+    """
+    schema = F.schema_of_variant(v)
+    marks = F.regexp_replace(F.regexp_replace(schema, r"`(?:[^`]|``)*+`", ""), r"[^<>]", "")
+    return F.when(schema.contains("VARIANT"), nesting_depth(text)).otherwise(_max_nesting(marks, ("<",)))
+
+
 def leaf_type(v: Column) -> Column:
     """Python-style type name of a leaf: str, int, float, bool or NoneType."""
     s = F.schema_of_variant(v)
@@ -77,7 +95,7 @@ def profile_documents(texts: DataFrame, text: str = "doc", max_samples: int = 3)
     """Profile JSON object texts: ``path, types, occurrences, samples`` per leaf path."""
     parsed = texts.select(F.col(text).alias("_t"), try_parse_document(text).alias("v"))
     parsed = parsed.filter(is_json_object(F.col("_t"), F.col("v")))
-    depth = parsed.agg(F.max(nesting_depth(F.col("_t")))).first()[0] or 0
+    depth = parsed.agg(F.max(document_depth(F.col("_t"), F.col("v")))).first()[0] or 0
     lv = leaves(parsed.select("v"), int(depth)).filter(F.col("path").isNotNull())
     lv = lv.withColumn("type", leaf_type(F.col("v")))
     lv = lv.select("path", "type", leaf_text(F.col("v"), F.col("type")).alias("sample"))

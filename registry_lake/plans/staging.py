@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.columns import surrogate_key, ts_lit
+from registry_lake.operators.relational import computed_once
 from registry_lake.functions.json import (
     array_at,
     bool_at,
@@ -35,7 +36,7 @@ ADDRESS_FIELDS = {
 
 def parse_raw(raw: DataFrame) -> DataFrame:
     """Parse each stored document once; a malformed stored document fails the job."""
-    return raw.select("_loaded_at", "ce_id", "id_340b", parse_document("data").alias("doc"))
+    return computed_once(raw.select("_loaded_at", "ce_id", "id_340b", parse_document("data").alias("doc")))
 
 
 def entity_columns(doc: Column) -> dict[str, Column]:

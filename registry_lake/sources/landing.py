@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.functions.json import array_at, bigint_at, is_json_object
+from registry_lake.operators.relational import computed_once
 
 ARRAY_KEY = "coveredEntities"
 
@@ -41,7 +42,7 @@ def envelope(files: DataFrame) -> DataFrame:
     df = files.withColumn("_text", decoded_text(F.col("content")))
     df = df.withColumn("_v", F.try_parse_json("_text"))
     obj = is_json_object(F.col("_text"), F.col("_v"))
-    return df.withColumn("_records", F.when(obj, array_at(F.col("_v"), f"$.{ARRAY_KEY}")))
+    return computed_once(df.withColumn("_records", F.when(obj, array_at(F.col("_v"), f"$.{ARRAY_KEY}"))))
 
 
 def rejection_reason(text: Column, v: Column, records: Column) -> Column:
@@ -90,7 +91,7 @@ def landing_records(files: DataFrame) -> DataFrame:
         "path", "modification_time",
         F.posexplode(F.split(F.regexp_replace("_text", "\r\n", "\n"), "\n")).alias("line_no", "line"),
     ).filter(F.length(F.trim("line")) > 0)
-    lines = lines.withColumn("_obj", is_json_object(F.col("line"), F.try_parse_json("line")))
+    lines = computed_once(lines.withColumn("_obj", is_json_object(F.col("line"), F.try_parse_json("line"))))
     ok = lines.groupBy("path").agg(F.bool_and("_obj").alias("all_objects"))
     jl = lines.join(ok, "path").filter("all_objects").select(
         F.col("path").alias("source"), F.col("modification_time").alias("run_ts"),
