@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registry_lake.functions.json import STRING_LITERAL, is_json_object, try_parse_document
+from registry_lake.session import shared_root
 
 
 
@@ -92,18 +93,26 @@ def leaves(docs: DataFrame, depth: int, v: str = "v") -> DataFrame:
 
 
 def profile_documents(texts: DataFrame, text: str = "doc", max_samples: int = 3) -> DataFrame:
-    """Profile JSON object texts: ``path, types, occurrences, samples`` per leaf path."""
+    """Profile JSON object texts: ``path, types, occurrences, samples`` per leaf path.
+
+    Runs two jobs while building the plan: one for the nesting depth and one that
+    writes the per-value counts to the session's checkpoint folder.
+    """
     parsed = texts.select(F.col(text).alias("_t"), try_parse_document(text).alias("v"))
     parsed = parsed.filter(is_json_object(F.col("_t"), F.col("v")))
     depth = parsed.agg(F.max(document_depth(F.col("_t"), F.col("v")))).first()[0] or 0
     lv = leaves(parsed.select("v"), int(depth)).filter(F.col("path").isNotNull())
     lv = lv.withColumn("type", leaf_type(F.col("v")))
     lv = lv.select("path", "type", leaf_text(F.col("v"), F.col("type")).alias("sample"))
-    stats = lv.groupBy("path").agg(
+    # One aggregation feeds both outputs; it is checkpointed to the shared
+    # checkpoint folder so the leaves are expanded once.
+    shared_root(texts.sparkSession)
+    g = lv.groupBy("path", "type", "sample").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    stats = g.groupBy("path").agg(
         F.array_sort(F.collect_set("type")).alias("types"),
-        F.count(F.lit(1)).alias("occurrences"),
+        F.sum("n").alias("occurrences"),
     )
-    distinct_samples = lv.filter(F.col("sample").isNotNull()).select("path", "sample").distinct()
+    distinct_samples = g.filter(F.col("sample").isNotNull()).select("path", "sample").distinct()
     w = Window.partitionBy("path").orderBy("sample")
     lowest = distinct_samples.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_samples)
     samples = lowest.groupBy("path").agg(F.array_sort(F.collect_list("sample")).alias("samples"))
