@@ -67,22 +67,59 @@ def tie_break(cols: Sequence[str]) -> list[Column]:
 
 
 def number_versions(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], ts: str, name: str = "version_sequence"
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    ts: str,
+    name: str = "version_sequence",
+    slices: int | None = None,
 ) -> DataFrame:
     """Type-2 history: number each key's versions and give each a validity interval.
 
     ``valid_to`` is the next version's ``ts`` (or the end of time) and only the
-    last version is current.
+    last version is current. ``order`` must order a key's rows completely.
+
+    A plain window per key would put a very large key in one task. Instead the
+    rows are range-partitioned on (key, order), so a large key's rows spread
+    over several consecutive slices. Rows are numbered inside each (key, slice),
+    and each slice then gets the row count of the key's earlier slices as an
+    offset and the first time of its next slice. That small table has one row
+    per (key, slice).
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    nxt = F.lead(F.col(ts)).over(w)
-    has_next = F.lead(F.lit(1)).over(w).isNotNull()
-    return df.withColumns({
-        name: F.row_number().over(w).cast("bigint"),
+    spark = df.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_order = [F.col(k).asc_nulls_last() for k in keys]
+    sliced = df.repartitionByRange(n, *key_order, *order).withColumn("_slice", F.spark_partition_id())
+    w = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    local = sliced.withColumns({
+        "_rn": F.row_number().over(w),
+        "_next": F.lead(F.col(ts)).over(w),
+        "_has_next": F.lead(F.lit(1)).over(w).isNotNull(),
+    })
+    parts = local.groupBy(*keys, "_slice").agg(
+        F.count(F.lit(1)).alias("_size"),
+        F.min_by(F.col(ts), F.col("_rn")).alias("_first_ts"),
+    )
+    ws = Window.partitionBy(*keys).orderBy("_slice")
+    parts = parts.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_slice").alias("_k_slice"),
+        F.coalesce(F.sum("_size").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lead("_first_ts").over(ws).alias("_next_first"),
+        F.lead(F.lit(1)).over(ws).isNotNull().alias("_later"),
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys] + [F.col("_slice") == F.col("_k_slice")]
+    j = local.join(parts, cond)
+    has_next = F.col("_has_next") | F.col("_later")
+    out = j.withColumns({
+        name: (F.col("_offset") + F.col("_rn")).cast("bigint"),
         "valid_from": F.col(ts),
-        "valid_to": F.when(has_next, nxt).otherwise(ts_lit(END_OF_TIME)),
+        "valid_to": F.when(F.col("_has_next"), F.col("_next"))
+        .when(F.col("_later"), F.col("_next_first"))
+        .otherwise(ts_lit(END_OF_TIME)),
         "is_current": ~has_next,
     })
+    helpers = ["_slice", "_rn", "_next", "_has_next", "_offset", "_next_first", "_later", "_k_slice"]
+    return out.drop(*helpers, *[f"_k_{k}" for k in keys])
 
 
 def with_totals(df: DataFrame, totals: Mapping[str, Column]) -> DataFrame:

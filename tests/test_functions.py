@@ -72,3 +72,30 @@ def test_elapsed_days_counts_whole_periods_toward_zero(spark):
             (dt.datetime(2025, 3, 7, 0), None), (None, None)]
     got = one(spark, C.elapsed_days("s", "e", "2025-03-09"), rows, "s timestamp_ntz, e timestamp_ntz")
     assert got == [1, -1, 2, None]
+
+
+def test_number_versions_across_slices(spark):
+    """A key spread over many slices is numbered as one sequence (brute force below)."""
+    import random
+
+    from registry_lake.operators.relational import number_versions
+
+    rnd = random.Random(7)
+    base = dt.datetime(2025, 1, 1)
+    rows = [("hot", base + dt.timedelta(seconds=i), f"n{i % 7}") for i in range(400)]
+    rows += [(f"k{i}", base + dt.timedelta(seconds=rnd.randint(0, 50)), "x") for i in range(60)]
+    rows += [(None, base, "a"), (None, base + dt.timedelta(seconds=1), "b")]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, v string")
+    got = {(r.k, r.ts, r.v): (r.version_sequence, r.valid_to, r.is_current)
+           for r in number_versions(df, ["k"], [F.col("ts").asc(), F.col("v").asc_nulls_last()], "ts",
+                                    slices=16).collect()}
+    want = {}
+    by = {}
+    for r in rows:
+        by.setdefault(r[0], []).append(r)
+    for k, rs in by.items():
+        rs = sorted(rs, key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(rs):
+            nxt = rs[i + 1][1] if i + 1 < len(rs) else dt.datetime(9999, 12, 31)
+            want[r] = (i + 1, nxt, i + 1 == len(rs))
+    assert got == want
