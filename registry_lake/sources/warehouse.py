@@ -5,11 +5,11 @@ Layout under one root folder::
     staging/NAME  intermediate/NAME  marts/NAME  reports/NAME   model tables
     raw/load_id=N                                             raw table after load N
     raw/load_id=0                                             the raw table the warehouse started from
-    audit/                                                    load audit rows (appended)
-    applied/                                                  sources applied by each load (appended)
+    log/kind=audit                                            load audit rows (appended)
+    log/kind=commit                                           one commit record per finished load
 
 Parquet has no transactions, so a load writes its raw table to a new folder,
-then appends its commit record to ``applied`` and its final audit row. Readers
+then appends its final audit row and its commit record in one write. Readers
 take as current the newest load committed as ``COMPLETED``, which publishes a
 load all at once; a stop before the commit leaves the previous table current.
 """
@@ -27,8 +27,10 @@ from registry_lake.sources.tables import AUDIT_SCHEMA, RAW_SCHEMA
 
 LAYERS = ("staging", "intermediate", "marts", "reports")
 
+CANONICAL = "canonical_hash"
+
 # One row per finished load: the commit record that makes its raw table current.
-APPLIED_SCHEMA = T.StructType([
+COMMIT_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()),
     T.StructField("source", T.StringType()),
     T.StructField("batch_id", T.LongType()),
@@ -38,6 +40,10 @@ APPLIED_SCHEMA = T.StructType([
     T.StructField("records_processed", T.LongType()),
     T.StructField("error_message", T.StringType()),
 ])
+APPLIED_SCHEMA = COMMIT_SCHEMA
+
+# The log folder holds both kinds of row under one schema.
+LOG_SCHEMA = T.StructType(list(COMMIT_SCHEMA) + [T.StructField("kind", T.StringType())])
 
 
 def utc_now() -> dt.datetime:
@@ -77,29 +83,44 @@ class Warehouse:
 
     # -- raw versions and audit ----------------------------------------------
     @property
-    def audit_path(self) -> str:
-        return os.path.join(self.root, "audit")
-
-    @property
-    def applied_path(self) -> str:
-        return os.path.join(self.root, "applied")
+    def log_path(self) -> str:
+        return os.path.join(self.root, "log")
 
     def raw_path(self, load_id: int) -> str:
         return os.path.join(self.root, "raw", f"load_id={load_id}")
 
     def initialize(self, raw: DataFrame, history: DataFrame) -> "Warehouse":
-        """Start the warehouse from an existing raw table and audit log."""
-        raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA]).write.mode("overwrite").parquet(self.raw_path(0))
-        history.select(*[F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA]).write.mode("overwrite").parquet(self.audit_path)
-        self.spark.createDataFrame([], APPLIED_SCHEMA).write.mode("overwrite").parquet(self.applied_path)
+        """Start the warehouse from an existing raw table and audit log.
+
+        Stored versions carry one internal column besides the raw table's own:
+        ``canonical_hash``, the hash of each document's canonical JSON text. Stored
+        hashes may come from an older text form; with this column a load compares
+        documents without parsing the stored text again.
+        """
+        cols = [F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA]
+        canonical = F.sha2(F.to_json(F.try_parse_json("data")), 256).alias(CANONICAL)
+        raw.select(*cols, canonical).write.mode("overwrite").parquet(self.raw_path(0))
+        rows = history.select(
+            *[F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA],
+            F.lit(None).cast("string").alias("source"), F.lit(None).cast("bigint").alias("batch_id"),
+            F.lit("audit").alias("kind"),
+        )
+        self._write_log(rows, "overwrite")
         self._max_id, self._current, self._applied = None, 0, set()
         return self
 
+    def _write_log(self, rows: DataFrame, mode: str = "append") -> None:
+        cols = [f.name for f in LOG_SCHEMA]
+        rows.select(*cols).coalesce(1).write.mode(mode).partitionBy("kind").parquet(self.log_path)
+
+    def _log(self, kind: str) -> DataFrame:
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).filter(F.col("kind") == kind)
+
     def audit(self) -> DataFrame:
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
+        return self._log("audit").select(*[f.name for f in AUDIT_SCHEMA])
 
     def applied(self) -> DataFrame:
-        return self.spark.read.schema(APPLIED_SCHEMA).parquet(self.applied_path)
+        return self._log("commit").select(*[f.name for f in COMMIT_SCHEMA])
 
     def next_load_id(self) -> int:
         if self._max_id is None:
@@ -108,22 +129,27 @@ class Warehouse:
         return self._max_id + 1
 
     def append_audit(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+        full = [(r[0], None, None, r[4], r[1], r[2], r[3], r[5], "audit") for r in rows]
+        self._write_log(self.spark.createDataFrame(full, LOG_SCHEMA))
         if self._max_id is not None:
             self._max_id = max([self._max_id] + [int(r[0]) for r in rows])
 
-    def record_applied(self, load_id: int, source: str, batch_id: int | None, status: str,
-                       start_time: dt.datetime, end_time: dt.datetime, records: int,
-                       error_message: str | None) -> None:
-        row = (load_id, source, batch_id, status, start_time, end_time, records, error_message)
-        self.spark.createDataFrame([row], APPLIED_SCHEMA).coalesce(1).write.mode("append").parquet(self.applied_path)
+    def finish_load(self, load_id: int, source: str, batch_id: int | None, status: str,
+                    start_time: dt.datetime, end_time: dt.datetime, records: int,
+                    error_message: str | None) -> None:
+        """Append the final audit row and the commit record of a load in one write."""
+        audit = (load_id, None, None, status, start_time, end_time, records, error_message, "audit")
+        commit = (load_id, source, batch_id, status, start_time, end_time, records, error_message, "commit")
+        self._write_log(self.spark.createDataFrame([audit, commit], LOG_SCHEMA))
+        if self._max_id is not None:
+            self._max_id = max(self._max_id, load_id)
         if self._applied is not None:
             self._applied.add(source)
         if status == "COMPLETED" and self._current is not None:
             self._current = max(self._current, load_id)
 
     def repair_audit(self) -> None:
-        """Add the final audit row of any finished load whose row was lost in a stop."""
+        """Check that every committed load has its final audit row (both are written together)."""
         finals = self.audit().filter(F.col("status") != "IN_PROGRESS").select("load_id")
         missing = self.applied().join(finals, "load_id", "left_anti").select(
             "load_id", "start_time", "end_time", "records_processed", "status", "error_message"
@@ -146,4 +172,10 @@ class Warehouse:
         return self._current
 
     def current_raw(self) -> DataFrame:
-        return self.spark.read.schema(RAW_SCHEMA).parquet(self.raw_path(self.current_load_id()))
+        """The published raw table (its five columns)."""
+        return self.current_versioned().select(*[f.name for f in RAW_SCHEMA])
+
+    def current_versioned(self) -> DataFrame:
+        """The published raw table with its ``canonical_hash`` column."""
+        schema = T.StructType(list(RAW_SCHEMA) + [T.StructField(CANONICAL, T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.raw_path(self.current_load_id()))

@@ -46,7 +46,6 @@ def apply_batch(
     on_load: Callable[[Warehouse, LoadResult], None] | None = None,
 ) -> list[LoadResult]:
     """Apply the export files of one micro-batch in arrival order, skipping committed ones."""
-    wh.repair_audit()
     files = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")) \
         .orderBy("arrived_at", "file_name").collect()  # one row per file in the batch
     results = []
@@ -68,7 +67,12 @@ def ingest_stream(
     checkpoint_dir: str | None = None,
     on_load: Callable[[Warehouse, LoadResult], None] | None = None,
 ) -> None:
-    """Apply every drop now present, one load per export file, then stop."""
+    """Apply every drop now present, one load per export file, then stop.
+
+    A load interrupted between its commit record and its final audit row gets
+    that row now, before new drops are read.
+    """
+    wh.repair_audit()
     ck = checkpoint_dir or os.path.join(wh.root, "_checkpoints", "ingest")
     q = (
         read_drops(spark, drops_dir).writeStream

@@ -95,3 +95,31 @@ def replay(raw: list[dict], feed: list[dict]):
             s["absent_keys"] = len(before - set(kept))
         summary.append(s)
     return state, summary, versions
+
+
+def landing_feed(files: list[dict]) -> list[dict]:
+    """Landing files as feed-like records: envelope elements, else JSON Lines, else one bad row."""
+    out = []
+    for f in files:
+        text = bytes(f["content"]).decode("utf-8", "replace")
+        if text.startswith("﻿"):
+            text = text[1:]
+        recs = None
+        try:
+            obj = json.loads(text)
+            if isinstance(obj, dict) and isinstance(obj.get("coveredEntities"), list):
+                recs = [(i, json.dumps(e)) for i, e in enumerate(obj["coveredEntities"])]
+        except Exception:
+            pass
+        if recs is None:
+            lines = [(i, ln) for i, ln in enumerate(text.replace("\r\n", "\n").split("\n")) if ln.strip()]
+            try:
+                if lines and all(isinstance(json.loads(ln), dict) for _, ln in lines):
+                    recs = lines
+            except Exception:
+                pass
+        if not recs:
+            recs = [(-1, "not a record")]
+        for pos, doc in recs:
+            out.append(dict(file_name=f["path"], arrived_at=f["modification_time"], pos=pos, doc=doc))
+    return out

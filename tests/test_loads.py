@@ -81,3 +81,20 @@ def test_failed_load_changes_nothing(spark, sf0001):
     res = L.apply_load(wh, bad, L.utc_now(), "made-up-file")
     assert res.status == "ERROR" and res.records_processed == 0 and "made-up-file" in res.error_message
     assert sorted(map(tuple, wh.current_raw().collect())) == before
+
+
+def test_landing_folder_load(spark, d):
+    from registry_lake.plans.landing_load import load_landing_files
+    from registry_lake.sources.tables import read_landing_files
+    from simulate import landing_feed
+
+    wh = Warehouse(spark, new_run_dir(spark, "test-landing")).initialize(read_raw(spark, d), read_load_history(spark, d))
+    results = load_landing_files(wh, read_landing_files(spark, d))
+    state, summary, _ = replay(table(d, "raw_entities"), landing_feed(table(d, "landing_files")))
+    assert [r.status == "COMPLETED" for r in results] == [s["loadable"] for s in summary]
+    assert [r.source for r in results] == [s["file_name"] for s in summary]
+    got = {r.ce_id: (r._loaded_at, r.id_340b, canon(json.loads(r.data))) for r in wh.current_raw().collect()}
+    assert got == {k: (s["_loaded_at"], s["id_340b"], s["canon"]) for k, s in state.items()}
+    errors = [r for r in wh.audit().collect() if r.status == "ERROR" and r.load_id > 107]
+    assert len(errors) == sum(not s["loadable"] for s in summary)
+    assert all(any(r.error_message.startswith(s["file_name"]) for r in errors) for s in summary if not s["loadable"])
