@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registry_lake.functions.json import STRING_LITERAL, is_json_object, try_parse_document
+from registry_lake.operators.relational import computed_once, drop_copies
 from registry_lake.session import shared_root
 
 
@@ -99,7 +100,8 @@ def profile_documents(texts: DataFrame, text: str = "doc", max_samples: int = 3)
     writes the per-value counts to the session's checkpoint folder.
     """
     parsed = texts.select(F.col(text).alias("_t"), try_parse_document(text).alias("v"))
-    parsed = parsed.filter(is_json_object(F.col("_t"), F.col("v")))
+    parsed = computed_once(parsed.withColumn("_ok", is_json_object(F.col("_t"), F.col("v"))))
+    parsed = parsed.filter("_ok").drop("_ok")
     depth = parsed.agg(F.max(document_depth(F.col("_t"), F.col("v")))).first()[0] or 0
     lv = leaves(parsed.select("v"), int(depth)).filter(F.col("path").isNotNull())
     lv = lv.withColumn("type", leaf_type(F.col("v")))
@@ -124,12 +126,12 @@ def profile_documents(texts: DataFrame, text: str = "doc", max_samples: int = 3)
 
 def json_path_profile(feed: DataFrame) -> DataFrame:
     """Profile of all readable feed records, each (file, position) counted once."""
-    return profile_documents(feed.dropDuplicates(["file_name", "pos"]).select("doc"))
+    return profile_documents(drop_copies(feed, ["file_name", "pos"]).select("doc"))
 
 
 def json_path_profile_capped(feed: DataFrame, file_name: str, n: int = 100) -> DataFrame:
     """Profile of the first ``n`` readable records (lowest positions) of one export file."""
-    f = feed.filter(F.col("file_name") == file_name).select("pos", "doc").dropDuplicates(["pos"])
+    f = drop_copies(feed.filter(F.col("file_name") == file_name).select("pos", "doc"), ["pos"])
     f = f.filter(is_json_object(F.col("doc"), try_parse_document("doc")))
     return profile_documents(f.orderBy("pos").limit(n).select("doc"))
 
