@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from registry_lake.plans import intermediate as I
 from registry_lake.plans import marts as M
@@ -76,16 +75,12 @@ def build_reports(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def build_summary(wh: Warehouse, built: dict[str, dict[str, DataFrame]]) -> DataFrame:
-    """One row per written table: layer, name, path and row count (from the written files)."""
-    out = None
-    for layer, tables in built.items():
-        for name, df in tables.items():
-            row = df.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
-                F.lit(wh.table_path(layer, name)).alias("path"), F.col("rows").cast("bigint"),
-            )
-            out = row if out is None else out.unionByName(row)
-    return out
+    """One row per written table: layer, name, path and the row count observed while writing."""
+    rows = [
+        (layer, name, wh.table_path(layer, name), wh.row_counts[(layer, name)])
+        for layer, tables in built.items() for name in tables
+    ]
+    return wh.spark.createDataFrame(rows, "layer string, table_name string, path string, rows bigint")
 
 
 def build_layers(wh: Warehouse, raw: DataFrame, upto: str) -> dict[str, dict[str, DataFrame]]:

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,8 @@ class Warehouse:
         self._max_id: int | None = None
         self._current: int | None = None
         self._applied: set[str] | None = None
+        self.row_counts: dict[tuple[str, str], int] = {}
+        self._schemas: dict[tuple[str, str], T.StructType] = {}
 
     # -- model layers -------------------------------------------------------
     def table_path(self, layer: str, name: str) -> str:
@@ -73,13 +75,23 @@ class Warehouse:
         return os.path.join(self.root, layer, name)
 
     def materialize(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Fully replace a model's table in its layer and return a scan of it."""
+        """Fully replace a model's table in its layer and return a scan of it.
+
+        The row count is observed while the table is written (no extra job) and
+        kept in :attr:`row_counts`.
+        """
         path = self.table_path(layer, name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        obs = Observation(f"{layer}.{name}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        self.row_counts[(layer, name)] = int(obs.get["rows"])
+        self._schemas[(layer, name)] = df.schema
+        return self.read_model(layer, name)
 
     def read_model(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(layer, name))
+        """Scan a model's table; the schema of a table written here is passed, not inferred."""
+        schema = self._schemas.get((layer, name))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.table_path(layer, name))
 
     # -- raw versions and audit ----------------------------------------------
     @property
