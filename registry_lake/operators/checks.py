@@ -126,9 +126,6 @@ class Check:
         return F.coalesce(cond, F.lit(False))
 
 
-RESULT_COLUMNS = ["table_name", "check_name", "column_name", "failing_rows", "passed"]
-
-
 def run_checks(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> DataFrame:
     """Evaluate declared checks; one result row per check.
 

@@ -187,7 +187,3 @@ def orphans(df: DataFrame, col: str, parent: DataFrame, parent_col: str) -> Data
     """Rows whose non-NULL ``col`` has no match in ``parent``."""
     keys = parent.select(F.col(parent_col).alias(col)).filter(F.col(col).isNotNull()).distinct()
     return df.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
-
-
-def first_of(values: Sequence[Column | str]) -> Column:
-    return F.coalesce(*[col_of(v) for v in values])

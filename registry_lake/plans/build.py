@@ -35,8 +35,6 @@ INTERMEDIATE: dict[str, Callable[[DataFrame], DataFrame]] = {
     "entities_with_npi": I.entities_with_npi,
     "entities_with_pharmacies": I.entities_with_pharmacies,
 }
-MARTS = ["dim_entities", "dim_contacts", "dim_location", "fact_pharmacy_relationships", "fact_provider_participation"]
-REPORTS = ["participation_overview", "organization_analysis"]
 
 
 def build_staging(wh: Warehouse, raw: DataFrame) -> dict[str, DataFrame]:

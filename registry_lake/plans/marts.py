@@ -26,6 +26,7 @@ from registry_lake.functions.columns import (
 from registry_lake.operators.relational import (
     latest_per_key,
     number_versions,
+    require,
     stamp_current,
     tie_break,
 )
@@ -132,7 +133,7 @@ def dim_location_from_addresses(addresses: DataFrame, run_ts: str = RUN_TS) -> D
     key = ["address_id", "ce_id", "address_type"]
     rest = [c for c in a.columns if c not in key and c != "loaded_at"]
     a = latest_per_key(a, key, [F.col("loaded_at").desc(), *tie_break(rest)])
-    a = a.dropna(subset=["address_line1", "city", "state", "zip"])
+    a = require(a, ["address_line1", "city", "state", "zip"])
     a = a.withColumns({
         "_line1": normalize_text("address_line1"),
         "_city": F.trim(F.lower("city")),

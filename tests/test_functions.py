@@ -99,3 +99,23 @@ def test_number_versions_across_slices(spark):
             nxt = rs[i + 1][1] if i + 1 < len(rs) else dt.datetime(9999, 12, 31)
             want[r] = (i + 1, nxt, i + 1 == len(rs))
     assert got == want
+
+
+def test_generic_operators(spark):
+    from registry_lake.operators import relational as R
+    from registry_lake.operators.checks import length_between
+
+    df = spark.createDataFrame([(1, "a", "x", 3), (1, "b", "y", 1), (1, "a", "z", 2), (2, "b", None, 5)],
+                               "k bigint, cat string, v string, pos bigint")
+    wide = {r.k: r for r in R.pivot_max(df, ["k"], "cat", {"a": ["v"], "b": ["v"]}).collect()}
+    assert (wide[1].a_v, wide[1].b_v, wide[2].a_v, wide[2].b_v) == ("z", "y", None, None)
+    first = {r.k: r.pos for r in R.dedup_by_position(df, ["k"], "pos").collect()}
+    last = {r.k: r.pos for r in R.dedup_by_position(df, ["k"], "pos", keep="last").collect()}
+    assert first == {1: 1, 2: 5} and last == {1: 3, 2: 5}
+    assert R.require(df, ["v"]).count() == 3
+    arr = spark.createDataFrame([(1, [1, 2]), (2, None), (3, [])], "k bigint, a array<int>")
+    assert sorted((r.k, r.element) for r in R.explode_array(arr, F.col("a")).collect()) == [(1, 1), (1, 2)]
+    assert [r.v for r in length_between(df, "v", 2, 3).collect()] == ["x", "y", "z"]
+    copies = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k bigint, v string")
+    assert sorted(tuple(r) for r in R.drop_copies(copies, ["k"]).collect()) == [(1, "a"), (2, "b")]
+    assert sorted(tuple(r) for r in R.drop_copies(copies, ["k"], broadcast_limit=0).collect()) == [(1, "a"), (2, "b")]
