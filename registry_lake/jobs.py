@@ -21,6 +21,7 @@ from registry_lake.plans import intermediate as I
 from registry_lake.plans.landing_load import load_landing_files
 from registry_lake.plans import loads as L
 from registry_lake.plans import marts as M
+from registry_lake.plans import networks as N
 from registry_lake.plans import profile as P
 from registry_lake.plans import quality as Q
 from registry_lake.plans import reports as R
@@ -118,6 +119,14 @@ def approx_pharmacy_reach_by_state(spark, data_dir):
     return _reach(S.stg_pharmacies(_docs(spark, data_dir)))
 
 
+def pharmacy_chain_reach(spark, data_dir):
+    return N.pharmacy_chain_reach(S.stg_pharmacies(_docs(spark, data_dir)))
+
+
+def shared_contacts(spark, data_dir):
+    return N.shared_contacts(M.dim_contacts(_docs(spark, data_dir)))
+
+
 # -- layer builds -------------------------------------------------------------
 
 def _build(spark: SparkSession, data_dir: str, upto: str, keep: tuple[str, ...]) -> DataFrame:

@@ -54,3 +54,25 @@ def test_reports_are_sorted(setup):
     org = R.organization_analysis(parsed).collect()
     ks = [(r.medicaid_state_count, r.pharmacy_state_count, r.location_count) for r in org]
     assert ks == sorted(ks, reverse=True)
+
+
+CHECKS = [
+    "check_id_340b_format", "check_entity_type_values", "check_start_date_floor",
+    "check_termination_if_not_participating", "check_state_code_length", "check_billing_zip_format",
+    "check_contact_unique_combination", "check_pharmacy_contract_unique", "check_location_state_code",
+    "check_medicaid_entity_refs", "check_pharmacy_date_key_present", "check_npi_fanout_unique",
+    "check_provider_fact_unique", "load_history_latest",
+]
+
+
+@pytest.mark.parametrize("name", CHECKS)
+def test_check_matches_reference(spark, data_root, name):
+    from registry_lake import jobs
+
+    d = f"{data_root}/odd"
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    register_tables(con, d)
+    got = spark_rows(getattr(jobs, name)(spark, d))
+    want = duck_rows(con, reference_sql(name))
+    assert not diff(got, want), diff(got, want)
