@@ -1,4 +1,4 @@
-"""Checks find exactly the faults planted in small tables built here."""
+"""Checks find exactly the faults planted in small tables built here (ids, ZIPs and phones made up for the test)."""
 
 import datetime as dt
 

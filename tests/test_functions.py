@@ -1,4 +1,4 @@
-"""Column functions on small rows built here, including odd values."""
+"""Column functions on small rows built here, including odd values (all made up for the test)."""
 
 import datetime as dt
 from decimal import Decimal

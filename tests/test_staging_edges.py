@@ -1,4 +1,4 @@
-"""Staging models on made-up documents that exercise missing, null and oddly shaped fields."""
+"""Staging models on documents made up for the test, with missing, null and oddly shaped fields."""
 
 import json
 
