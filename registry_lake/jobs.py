@@ -46,84 +46,104 @@ def stg_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_addresses(spark, data_dir):
+    """Billing, street and shipping addresses of every entity, stacked under address ids."""
     return S.stg_addresses(_docs(spark, data_dir))
 
 
 def stg_contacts(spark, data_dir):
+    """Authorizing official and primary contact of every entity, nameless contacts dropped."""
     return S.stg_contacts(_docs(spark, data_dir))
 
 
 def stg_medicaid(spark, data_dir):
+    """Every Medicaid number of every entity (array and root field) with the entity's contacts."""
     return S.stg_medicaid(_docs(spark, data_dir))
 
 
 def stg_npi(spark, data_dir):
+    """Every NPI of every entity, from the array and the root field."""
     return S.stg_npi(_docs(spark, data_dir))
 
 
 def stg_pharmacies(spark, data_dir):
+    """Every contract pharmacy of every entity with its dates and address."""
     return S.stg_pharmacies(_docs(spark, data_dir))
 
 
 # -- intermediate, marts, reports --------------------------------------------
 
 def entities_with_addresses(spark, data_dir):
+    """Every entity with its billing, shipping and street address pivoted into columns."""
     return I.entities_with_addresses(_docs(spark, data_dir))
 
 
 def entities_with_contacts(spark, data_dir):
+    """Every entity with its authorizing official and primary contact pivoted into columns."""
     return I.entities_with_contacts(_docs(spark, data_dir))
 
 
 def entities_with_medicaid(spark, data_dir):
+    """Participating entities with counts and lists of their Medicaid numbers."""
     return I.entities_with_medicaid(_docs(spark, data_dir))
 
 
 def entities_with_npi(spark, data_dir):
+    """Participating entities fanned out by NPI."""
     return I.entities_with_npi(_docs(spark, data_dir))
 
 
 def entities_with_pharmacies(spark, data_dir):
+    """Participating entities with the size, recency and reach of their pharmacy network."""
     return I.entities_with_pharmacies(_docs(spark, data_dir))
 
 
 def dim_entities(spark, data_dir):
+    """Entity dimension: latest record per entity with billing address and main contacts."""
     return M.dim_entities(_docs(spark, data_dir))
 
 
 def dim_contacts(spark, data_dir):
+    """Contact dimension: people matched across entities, with dated versions and roles."""
     return M.dim_contacts(_docs(spark, data_dir))
 
 
 def dim_location(spark, data_dir):
+    """Location dimension: addresses merged on a normalised form, commonest spelling kept."""
     return M.dim_location(_docs(spark, data_dir))
 
 
 def fact_pharmacy_relationships(spark, data_dir):
+    """Monthly pharmacy-network fact per participating entity, with the active share."""
     return M.fact_pharmacy_relationships(_docs(spark, data_dir))
 
 
 def fact_provider_participation(spark, data_dir):
+    """Monthly Medicaid and NPI reach per entity, coverage flags and participation dates."""
     return M.fact_provider_participation(_docs(spark, data_dir))
 
 
 def participation_overview(spark, data_dir):
+    """Potential tier, tenure and tier totals of participating entities, in report order."""
     return R.participation_overview(_docs(spark, data_dir))
 
 
 def organization_analysis(spark, data_dir):
+    """Footprint and per-site ratios of each participating organisation with Medicaid presence."""
     return R.organization_analysis(_docs(spark, data_dir))
 
 
 def approx_pharmacy_reach_by_state(spark, data_dir):
+    """Contracts per pharmacy state with sketched distinct pharmacies and entities."""
     return _reach(S.stg_pharmacies(_docs(spark, data_dir)))
 
 
 def pharmacy_chain_reach(spark, data_dir):
+    """How widely each pharmacy id is shared: entities, contracts, states and contract share."""
     return N.pharmacy_chain_reach(S.stg_pharmacies(_docs(spark, data_dir)))
 
 
 def shared_contacts(spark, data_dir):
+    """Current version of every person serving more than one entity."""
     return N.shared_contacts(M.dim_contacts(_docs(spark, data_dir)))
 
 
@@ -141,18 +161,22 @@ def warehouse_full_build(spark, data_dir):
 
 
 def staging_layer_build(spark, data_dir):
+    """Rebuild the staging layer (parsed documents and six flat tables)."""
     return _build(spark, data_dir, "staging", ("staging",))
 
 
 def intermediate_layer_build(spark, data_dir):
+    """Rebuild staging, then the five intermediate tables; summary of the intermediate ones."""
     return _build(spark, data_dir, "intermediate", ("intermediate",))
 
 
 def marts_layer_build(spark, data_dir):
+    """Rebuild staging, then the three dimensions and two facts; summary of the marts."""
     return _build(spark, data_dir, "marts", ("marts",))
 
 
 def reports_layer_build(spark, data_dir):
+    """Rebuild every layer up to the two reports; summary of the reports."""
     return _build(spark, data_dir, "reports", ("reports",))
 
 
@@ -177,67 +201,83 @@ def layer_quality_suite(spark, data_dir, layer: str = "marts"):
 # -- single checks -------------------------------------------------------------
 
 def check_raw_source_keys(spark, data_dir):
+    """Raw keys: ce_id present and unique, id_340b present."""
     return Q.check_raw_source_keys(read_raw(spark, data_dir))
 
 
 def check_id_340b_format(spark, data_dir):
+    """Entities whose registry id is not only upper-case letters and digits."""
     return Q.check_id_340b_format(dim_entities(spark, data_dir))
 
 
 def check_entity_type_values(spark, data_dir):
+    """Entities whose type is missing or outside the five accepted codes."""
     return Q.check_entity_type_values(dim_entities(spark, data_dir))
 
 
 def check_start_date_floor(spark, data_dir):
+    """Participating entities with no start date or one before 1992."""
     return Q.check_start_date_floor(dim_entities(spark, data_dir))
 
 
 def check_termination_if_not_participating(spark, data_dir):
+    """Non-participating entities without a termination date."""
     return Q.check_termination_if_not_participating(dim_entities(spark, data_dir))
 
 
 def check_state_code_length(spark, data_dir):
+    """Primary or billing states that are not two characters long."""
     return Q.check_state_code_length(dim_entities(spark, data_dir))
 
 
 def check_billing_zip_format(spark, data_dir):
+    """Billing ZIPs that are neither five digits nor ZIP+4."""
     return Q.check_billing_zip_format(dim_entities(spark, data_dir))
 
 
 def check_contact_phone_format(spark, data_dir):
+    """Contact versions whose phone holds characters other than digits and separators."""
     return Q.check_contact_phone_format(dim_contacts(spark, data_dir))
 
 
 def check_contact_role_count(spark, data_dir):
+    """Contacts with an impossible number of roles or entities."""
     return Q.check_contact_role_count(dim_contacts(spark, data_dir))
 
 
 def check_contact_current_version(spark, data_dir):
+    """Contacts without exactly one current version, or with repeated version numbers."""
     return Q.check_contact_current_version(dim_contacts(spark, data_dir))
 
 
 def check_contact_unique_combination(spark, data_dir):
+    """Staged contacts repeated for the same entity, role and name."""
     return Q.check_contact_unique_combination(stg_contacts(spark, data_dir))
 
 
 def check_pharmacy_contract_unique(spark, data_dir):
+    """Pharmacy contracts listed more than once for the same entity."""
     return Q.check_pharmacy_contract_unique(stg_pharmacies(spark, data_dir))
 
 
 def check_location_state_code(spark, data_dir):
+    """Locations whose state code is not a state, DC or an inhabited territory."""
     return Q.check_location_state_code(dim_location(spark, data_dir))
 
 
 def check_location_region_values(spark, data_dir):
+    """Locations with a region other than the four census regions."""
     return Q.check_location_region_values(dim_location(spark, data_dir))
 
 
 def check_medicaid_entity_refs(spark, data_dir):
+    """Staged Medicaid rows pointing to an entity that is not staged."""
     docs = _docs(spark, data_dir)
     return Q.check_medicaid_entity_refs(S.stg_medicaid(docs), S.stg_entities(docs))
 
 
 def check_fact_entity_refs(spark, data_dir):
+    """Fact rows whose entity key is missing from the entity dimension."""
     docs = _docs(spark, data_dir)
     facts = {
         "fact_pharmacy_relationships": M.fact_pharmacy_relationships(docs),
@@ -247,10 +287,12 @@ def check_fact_entity_refs(spark, data_dir):
 
 
 def check_provider_fact_unique(spark, data_dir):
+    """Repeated (entity, month) pairs in the provider participation fact."""
     return Q.check_provider_fact_unique(fact_provider_participation(spark, data_dir))
 
 
 def check_model_row_counts(spark, data_dir):
+    """Row-count comparisons between models that must match, and non-empty dimensions."""
     docs = _docs(spark, data_dir)
     models = {
         "dim_entities": M.dim_entities(docs),
@@ -264,18 +306,22 @@ def check_model_row_counts(spark, data_dir):
 
 
 def check_pharmacy_date_key_present(spark, data_dir):
+    """Pharmacy fact rows with pharmacies but no snapshot month."""
     return Q.check_pharmacy_date_key_present(fact_pharmacy_relationships(spark, data_dir))
 
 
 def check_npi_fanout_unique(spark, data_dir):
+    """Repeated (entity, NPI, state) rows in the entity-by-NPI table."""
     return Q.check_npi_fanout_unique(entities_with_npi(spark, data_dir))
 
 
 def check_organization_grain(spark, data_dir):
+    """Repeated (name, type, state) rows in the organisation report."""
     return Q.check_organization_grain(organization_analysis(spark, data_dir))
 
 
 def check_column_types(spark, data_dir):
+    """Every declared model column with its actual type (schemas only)."""
     docs = _docs(spark, data_dir)
     fns = {**B.STAGING, **B.INTERMEDIATE}
     models = {name: fn(docs) for name, fn in fns.items()}
@@ -291,10 +337,12 @@ def check_column_types(spark, data_dir):
 
 
 def check_dim_entities_not_null(spark, data_dir):
+    """Missing values per required entity-dimension column, some required conditionally."""
     return Q.check_dim_entities_not_null(dim_entities(spark, data_dir))
 
 
 def check_dimension_key_unique(spark, data_dir):
+    """Dimension rows repeating the same key and validity start."""
     docs = _docs(spark, data_dir)
     return Q.check_dimension_key_unique(M.dim_entities(docs), M.dim_location(docs))
 
@@ -302,14 +350,17 @@ def check_dimension_key_unique(spark, data_dir):
 # -- feed ---------------------------------------------------------------------
 
 def feed_content_hash(spark, data_dir):
+    """A content hash per readable feed record, blind to key order and formatting."""
     return FD.feed_content_hash(read_feed(spark, data_dir))
 
 
 def feed_dedup_first_seen(spark, data_dir):
+    """The first record of each entity within each export file."""
     return FD.feed_dedup_first_seen(read_feed(spark, data_dir))
 
 
 def feed_duplicate_key_report(spark, data_dir):
+    """Entities occurring more than once in one file, and whether the copies agree."""
     return FD.feed_duplicate_key_report(read_feed(spark, data_dir))
 
 
@@ -322,14 +373,17 @@ def export_validation(spark, data_dir):
 
 
 def load_history_latest(spark, data_dir):
+    """Each load's final audit state, including loads that never finished."""
     return L.load_history_latest(read_load_history(spark, data_dir))
 
 
 def feed_change_summary(spark, data_dir):
+    """Per file in arrival order: new, changed, unchanged, blocked and absent entities."""
     return L.feed_change_summary(read_raw(spark, data_dir), read_feed(spark, data_dir))
 
 
 def entity_version_history(spark, data_dir):
+    """Type-2 history of each entity across the stored table and every loadable file."""
     return L.entity_version_history(read_raw(spark, data_dir), read_feed(spark, data_dir))
 
 
@@ -361,6 +415,7 @@ def export_envelope_scan(spark, data_dir):
 
 
 def landing_file_probe(spark, data_dir):
+    """Size and a quick shape check of the first kilobyte of every landing file."""
     return LD.probe_files(read_landing_files(spark, data_dir))
 
 
@@ -376,14 +431,17 @@ def landing_folder_load(spark, data_dir):
 # -- profiling ----------------------------------------------------------------
 
 def json_path_profile(spark, data_dir):
+    """Every leaf path of the readable feed records with types, counts and samples."""
     return P.json_path_profile(read_feed(spark, data_dir))
 
 
 def json_path_profile_capped(spark, data_dir, file_name: str | None = None, n: int = 100):
+    """Path profile of the first n readable records of one export file."""
     feed = read_feed(spark, data_dir)
     name = file_name or first_export(feed)[0]
     return P.json_path_profile_capped(feed, name, n)
 
 
 def json_path_groups(spark, data_dir):
+    """The path profile grouped by top-level field, shallow paths only, short samples."""
     return P.json_path_groups(P.json_path_profile(read_feed(spark, data_dir)))
