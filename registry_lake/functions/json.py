@@ -7,7 +7,7 @@ lookups in the registry's SQL do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.columns import col_of
@@ -117,6 +117,33 @@ def elements_at(v: Column, path: str) -> Column:
     return F.coalesce(array_at(v, path), F.array().cast("array<variant>"))
 
 
+def json_type(v: Column) -> Column:
+    """Kind of a JSON value: object, array, string, number, boolean or null (NULL if absent)."""
+    s = F.schema_of_variant(v)
+    return (
+        F.when(v.isNull(), F.lit(None).cast("string"))
+        .when(s.startswith("OBJECT"), "object")
+        .when(s.startswith("ARRAY"), "array")
+        .when(s == "STRING", "string")
+        .when(s == "BOOLEAN", "boolean")
+        .when(s == "VOID", "null")
+        .otherwise("number")
+    )
+
+
+def flatten(df: DataFrame, v: str, spec: dict[str, tuple[str, str]], keep: list[str] | None = None) -> DataFrame:
+    """Turn JSON paths of variant column ``v`` into named typed columns.
+
+    ``spec`` maps each output name to ``(path, type)``; ``type`` is ``string``,
+    ``boolean`` (text such as ``TRUE``), ``timestamp`` (ISO text, no zone),
+    ``bigint`` or ``variant``. Text that cannot be read as its type fails the job.
+    """
+    readers = {"string": text_at, "boolean": bool_at, "timestamp": timestamp_at,
+               "bigint": lambda c, p: F.variant_get(c, p, "bigint"), "variant": value_at}
+    cols = [readers[t](F.col(v), path).alias(name) for name, (path, t) in spec.items()]
+    return df.select(*(keep or []), *cols)
+
+
 def canonical_json(v: Column) -> Column:
     """Compact JSON with object keys sorted; equal JSON values give equal text."""
     return F.to_json(v)

@@ -16,6 +16,7 @@ from registry_lake.functions.json import (
     array_at,
     bool_at,
     elements_at,
+    flatten,
     parse_document,
     text_at,
     timestamp_at,
@@ -39,34 +40,35 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     return computed_once(raw.select("_loaded_at", "ce_id", "id_340b", parse_document("data").alias("doc")))
 
 
+# Root attributes of an entity document: output name -> (JSON path, type), in model order.
+ENTITY_FIELDS = {
+    "entity_name": ("$.name", "string"),
+    "entity_type": ("$.entityType", "string"),
+    "sub_name": ("$.subName", "string"),
+    "is_participating": ("$.participating", "boolean"),
+    "participating_start_date": ("$.participatingStartDate", "timestamp"),
+    "grant_number": ("$.grantNumber", "string"),
+    "medicaid_number": ("$.medicaidNumber", "string"),
+    "certified_date": ("$.certifiedDecertifiedDate", "timestamp"),
+    "termination_date": ("$.terminationDate", "timestamp"),
+    "termination_reason": ("$.terminationReason", "string"),
+    "primary_state": ("$.state", "string"),
+}
+
+_READERS = {"string": text_at, "boolean": bool_at, "timestamp": timestamp_at}
+
+
 def entity_columns(doc: Column) -> dict[str, Column]:
     """Typed root attributes of an entity document, in model order after the ids."""
-    return {
-        "entity_name": text_at(doc, "$.name"),
-        "entity_type": text_at(doc, "$.entityType"),
-        "sub_name": text_at(doc, "$.subName"),
-        "is_participating": bool_at(doc, "$.participating"),
-        "participating_start_date": timestamp_at(doc, "$.participatingStartDate"),
-        "grant_number": text_at(doc, "$.grantNumber"),
-        "medicaid_number": text_at(doc, "$.medicaidNumber"),
-        "certified_date": timestamp_at(doc, "$.certifiedDecertifiedDate"),
-        "termination_date": timestamp_at(doc, "$.terminationDate"),
-        "termination_reason": text_at(doc, "$.terminationReason"),
-        "primary_state": text_at(doc, "$.state"),
-    }
+    return {name: _READERS[t](doc, path) for name, (path, t) in ENTITY_FIELDS.items()}
 
 
 def stg_entities(parsed: DataFrame) -> DataFrame:
     """One typed row per stored entity document."""
-    doc = F.col("doc")
-    cols = entity_columns(doc)
-    return parsed.select(
-        "ce_id",
-        "id_340b",
-        *[c.alias(n) for n, c in cols.items()],
-        F.col("_loaded_at").alias("loaded_at"),
-        timestamp_at(doc, "$.editDate").alias("source_edited_at"),
-    )
+    spec = {**ENTITY_FIELDS, "source_edited_at": ("$.editDate", "timestamp")}
+    flat = flatten(parsed.withColumnRenamed("_loaded_at", "loaded_at"), "doc", spec,
+                   keep=["ce_id", "id_340b", "loaded_at"])
+    return flat.select("ce_id", "id_340b", *ENTITY_FIELDS, "loaded_at", "source_edited_at")
 
 
 def _address_struct(kind: str, a: Column) -> Column:

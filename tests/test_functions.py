@@ -119,3 +119,18 @@ def test_generic_operators(spark):
     copies = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k bigint, v string")
     assert sorted(tuple(r) for r in R.drop_copies(copies, ["k"]).collect()) == [(1, "a"), (2, "b")]
     assert sorted(tuple(r) for r in R.drop_copies(copies, ["k"], broadcast_limit=0).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_json_type_and_flatten(spark):
+    from registry_lake.functions.json import flatten, json_type
+
+    # made-up document for the test
+    df = spark.createDataFrame([('{"o": {"a": 1}, "l": [1], "s": "x", "n": 2.5, "b": true, "z": null, '
+                                 '"t": "2020-01-01T00:00:00.1234567", "p": "TRUE"}',)], "doc string")
+    v = df.select(F.parse_json("doc").alias("v"))
+    kinds = v.select(*[json_type(F.try_variant_get("v", f"$.{k}", "variant")).alias(k)
+                       for k in ["o", "l", "s", "n", "b", "z", "missing"]]).first()
+    assert tuple(kinds) == ("object", "array", "string", "number", "boolean", "null", None)
+    flat = flatten(v, "v", {"s": ("$.s", "string"), "t": ("$.t", "timestamp"), "p": ("$.p", "boolean"),
+                            "a": ("$.o.a", "bigint"), "gone": ("$.x.y", "string")}).first()
+    assert (flat.s, flat.t, flat.p, flat.a, flat.gone) == ("x", dt.datetime(2020, 1, 1, 0, 0, 0, 123456), True, 1, None)
