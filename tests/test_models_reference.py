@@ -61,7 +61,9 @@ CHECKS = [
     "check_termination_if_not_participating", "check_state_code_length", "check_billing_zip_format",
     "check_contact_unique_combination", "check_pharmacy_contract_unique", "check_location_state_code",
     "check_medicaid_entity_refs", "check_pharmacy_date_key_present", "check_npi_fanout_unique",
-    "check_provider_fact_unique", "load_history_latest",
+    "check_provider_fact_unique", "load_history_latest", "check_raw_source_keys", "check_contact_phone_format",
+    "check_contact_role_count", "check_contact_current_version", "check_location_region_values",
+    "check_fact_entity_refs", "check_organization_grain", "check_dimension_key_unique", "check_dim_entities_not_null",
 ]
 
 
