@@ -180,11 +180,13 @@ def reports_layer_build(spark, data_dir):
     return _build(spark, data_dir, "reports", ("reports",))
 
 
-def _built_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    wh = Warehouse(spark, new_run_dir(spark, "checked-build"))
+def _built_tables(spark: SparkSession, data_dir: str, upto: str = "reports") -> dict[str, DataFrame]:
+    """The raw table plus every model of the layers up to ``upto``, written and read back."""
     raw = read_raw(spark, data_dir)
-    tables = B.all_models(B.build_layers(wh, raw, "reports"))
-    tables["raw_entities"] = raw
+    tables = {"raw_entities": raw}
+    if upto != "source":
+        wh = Warehouse(spark, new_run_dir(spark, "checked-build"))
+        tables.update(B.all_models(B.build_layers(wh, raw, upto)))
     return tables
 
 
@@ -194,8 +196,8 @@ def warehouse_quality_suite(spark, data_dir):
 
 
 def layer_quality_suite(spark, data_dir, layer: str = "marts"):
-    """Build the warehouse, then run one layer's declared checks (marts by default)."""
-    return Q.layer_quality_suite(_built_tables(spark, data_dir), layer)
+    """Build the layers up to one layer, then run that layer's declared checks (marts by default)."""
+    return Q.layer_quality_suite(_built_tables(spark, data_dir, layer), layer)
 
 
 # -- single checks -------------------------------------------------------------
