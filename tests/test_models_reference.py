@@ -78,3 +78,19 @@ def test_check_matches_reference(spark, data_root, name):
     got = spark_rows(getattr(jobs, name)(spark, d))
     want = duck_rows(con, reference_sql(name))
     assert not diff(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("name", ["export_validation", "feed_dedup_first_seen", "streaming_record_quarantine"])
+def test_feed_matches_reference(spark, data_root, name):
+    from registry_lake import jobs
+    from registry_lake.plans.feed import quarantine
+    from registry_lake.sources.tables import read_feed
+
+    d = f"{data_root}/odd"
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    register_tables(con, d)
+    df = quarantine(read_feed(spark, d)) if name == "streaming_record_quarantine" else getattr(jobs, name)(spark, d)
+    got = spark_rows(df)
+    want = duck_rows(con, reference_sql(name))
+    assert not diff(got, want), diff(got, want)
