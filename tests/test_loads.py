@@ -9,7 +9,7 @@ from registry_lake.plans import loads as L
 from registry_lake.session import new_run_dir
 from registry_lake.sources.tables import read_feed, read_load_history, read_raw
 from registry_lake.sources.warehouse import Warehouse
-from simulate import END, canon, file_order, replay, table
+from simulate import canon, file_order, replay, table
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
