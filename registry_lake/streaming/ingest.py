@@ -20,6 +20,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from registry_lake.plans.feed import classify_records
@@ -66,22 +67,27 @@ def ingest_stream(
     wh: Warehouse,
     checkpoint_dir: str | None = None,
     on_load: Callable[[Warehouse, LoadResult], None] | None = None,
-) -> None:
-    """Apply every drop now present, one load per export file, then stop.
+    every: str | None = None,
+) -> StreamingQuery | None:
+    """Apply export drops, one load per file.
 
+    By default every drop now present is applied and the call returns when they
+    are done. With ``every`` (for example ``"5 minutes"``) the stream keeps
+    running on that processing-time trigger and the running query is returned.
     A load interrupted between its commit record and its final audit row gets
-    that row now, before new drops are read.
+    that row first, before new drops are read.
     """
     wh.repair_audit()
     ck = checkpoint_dir or os.path.join(wh.root, "_checkpoints", "ingest")
-    q = (
+    writer = (
         read_drops(spark, drops_dir).writeStream
         .foreachBatch(lambda df, bid: apply_batch(wh, df, bid, on_load))
         .option("checkpointLocation", ck)
-        .trigger(availableNow=True)
-        .start()
     )
-    q.awaitTermination()
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def republish_participation_overview(wh: Warehouse, result: LoadResult) -> None:
