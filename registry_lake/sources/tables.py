@@ -55,15 +55,28 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# A scan with fewer splits than this holds only a few row groups, so moving it
+# once through a shuffle is cheap; larger scans are never spread.
+SMALL_SCAN_SPLITS = 16
+
+# Partitions a small scan is spread over (at most the session's cores).
+SPREAD_PARTITIONS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the session has cores.
+    """Round-robin a small scan that would otherwise run in very few tasks.
 
     A table stored as one large row group is read by a single task, which would
-    leave JSON parsing on one core. Large tables arrive in many files and row
-    groups, so this is a no-op at scale.
+    leave JSON parsing on one core. Only scans with fewer than
+    ``SMALL_SCAN_SPLITS`` splits (and fewer splits than cores) are spread; an
+    input in many files or row groups is left as it is, however many cores the
+    cluster has, so a large table is never shuffled just to add parallelism.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n = df.rdd.getNumPartitions()
+    if n >= min(cores, SMALL_SCAN_SPLITS):
+        return df
+    return df.repartition(min(cores, SPREAD_PARTITIONS))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
