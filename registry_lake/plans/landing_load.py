@@ -13,22 +13,18 @@ from registry_lake.sources.warehouse import Warehouse
 def load_landing_files(wh: Warehouse, files: DataFrame) -> list[LoadResult]:
     """Apply each file (envelope or JSON Lines) in order of modification time, then path.
 
-    Records of all files are extracted in one distributed pass and kept for the
-    loads. Only the file list (one row per file) reaches the driver; each load is
-    its own distributed job and publishes the raw table when it completes. A file
-    already applied by an earlier run is skipped, so a rerun after a stop goes on
-    where it ended.
+    Only the listing (path and time, one row per file) reaches the driver. Each
+    load reads its own file's content (the path filter reaches the scan), splits
+    it into records and runs as its own distributed job, publishing the raw
+    table when it completes. A file already applied by an earlier run is
+    skipped, so a rerun after a stop goes on where it ended.
     """
     wh.repair_audit()
-    records = landing_records(files).persist()
-    try:
-        order = records.groupBy("source").agg(F.min("run_ts").alias("run_ts")).orderBy("run_ts", "source")
-        results = []
-        for row in order.collect():
-            if wh.was_applied(row["source"]):
-                continue
-            recs = records.filter(F.col("source") == row["source"]).select("pos", "doc")
-            results.append(apply_load(wh, recs, row["run_ts"], row["source"]))
-        return results
-    finally:
-        records.unpersist()
+    listing = files.select("path", "modification_time").orderBy("modification_time", "path").collect()
+    results = []
+    for row in listing:
+        if wh.was_applied(row["path"]):
+            continue
+        one = landing_records(files.filter(F.col("path") == row["path"]))
+        results.append(apply_load(wh, one.select("pos", "doc"), row["modification_time"], row["path"]))
+    return results

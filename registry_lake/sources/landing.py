@@ -79,29 +79,24 @@ def landing_records(files: DataFrame) -> DataFrame:
     ``file_ok`` (false for a file that is neither form). A JSON Lines file is
     accepted only when every non-blank line is a JSON object; a file of the
     wrong form gets one placeholder row with ``file_ok`` false so its load fails.
+    Each file is read and classified in one projection, with no branches.
     """
     env = envelope(files)
-    from_env = env.filter(F.col("_records").isNotNull()).select(
-        F.col("path").alias("source"), F.col("modification_time").alias("run_ts"),
-        F.posexplode("_records").alias("pos", "_e"),
-    ).select("source", "run_ts", F.col("pos").cast("bigint"), F.to_json("_e").alias("doc"), F.lit(True).alias("file_ok"))
-
-    rest = env.filter(F.col("_records").isNull()).select("path", "modification_time", "_text")
-    lines = rest.select(
-        "path", "modification_time",
-        F.posexplode(F.split(F.regexp_replace("_text", "\r\n", "\n"), "\n")).alias("line_no", "line"),
-    ).filter(F.length(F.trim("line")) > 0)
-    lines = computed_once(lines.withColumn("_obj", is_json_object(F.col("line"), F.try_parse_json("line"))))
-    ok = lines.groupBy("path").agg(F.bool_and("_obj").alias("all_objects"))
-    jl = lines.join(ok, "path").filter("all_objects").select(
-        F.col("path").alias("source"), F.col("modification_time").alias("run_ts"),
-        F.col("line_no").cast("bigint").alias("pos"), F.col("line").alias("doc"), F.lit(True).alias("file_ok"),
+    from_env = F.transform(F.col("_records"), lambda e, i: F.struct(i.cast("bigint").alias("pos"),
+                                                                    F.to_json(e).alias("doc")))
+    split = F.split(F.regexp_replace("_text", "\r\n", "\n"), "\n")
+    lines = F.filter(
+        F.transform(split, lambda ln, i: F.struct(i.cast("bigint").alias("pos"), ln.alias("doc"))),
+        lambda x: F.length(F.trim(x["doc"])) > 0,
     )
-    bad = rest.join(ok.filter("all_objects"), "path", "left_anti").select(
+    lines_ok = (F.size(lines) > 0) & F.forall(lines, lambda x: is_json_object(x["doc"], F.try_parse_json(x["doc"])))
+    placeholder = F.array(F.struct(F.lit(-1).cast("bigint").alias("pos"), F.lit(None).cast("string").alias("doc")))
+    is_env = F.col("_records").isNotNull()
+    recs = F.when(is_env, from_env).when(lines_ok, lines).otherwise(placeholder)
+    return env.select(
         F.col("path").alias("source"), F.col("modification_time").alias("run_ts"),
-        F.lit(-1).cast("bigint").alias("pos"), F.lit(None).cast("string").alias("doc"), F.lit(False).alias("file_ok"),
-    )
-    return from_env.unionByName(jl).unionByName(bad)
+        (is_env | lines_ok).alias("file_ok"), F.inline(recs),
+    ).select("source", "run_ts", "pos", "doc", "file_ok")
 
 
 def probe_files(files: DataFrame, head_bytes: int = 1000) -> DataFrame:
