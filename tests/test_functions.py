@@ -134,3 +134,21 @@ def test_json_type_and_flatten(spark):
     flat = flatten(v, "v", {"s": ("$.s", "string"), "t": ("$.t", "timestamp"), "p": ("$.p", "boolean"),
                             "a": ("$.o.a", "bigint"), "gone": ("$.x.y", "string")}).first()
     assert (flat.s, flat.t, flat.p, flat.a, flat.gone) == ("x", dt.datetime(2020, 1, 1, 0, 0, 0, 123456), True, 1, None)
+
+
+def test_spread_only_touches_small_scans(spark):
+    import os
+    import tempfile
+
+    from registry_lake.sources.tables import spread
+
+    root = tempfile.mkdtemp(prefix="spread-test-")
+    many = os.path.join(root, "many")
+    spark.range(0, 4000, numPartitions=40).write.parquet(many)
+    one = os.path.join(root, "one")
+    spark.range(0, 10, numPartitions=1).write.parquet(one)
+    big = spark.read.parquet(many)
+    assert spread(big) is big
+    small = spread(spark.read.parquet(one))
+    assert small.rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 64) > 1
+    assert sorted(r.id for r in small.collect()) == list(range(10))
