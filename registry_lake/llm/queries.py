@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.llm.host_rules import judge_by_host
+from registry_lake.llm.ngram_join import link_documents
 from registry_lake.llm.packing import pack_pieces, token_pieces
 from registry_lake.llm.sharding import shard_by_bytes
 from registry_lake.llm.url_filter import judge_urls
@@ -58,3 +59,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return pack_pieces(pieces, docs.count())
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of three-word shingles are at least 90 % equal."""
+    return link_documents(_table(spark, data_dir, "documents"), n=3, percent=90)
