@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.llm.host_rules import judge_by_host
+from registry_lake.llm.line_dedup import drop_repeated_lines
 from registry_lake.llm.ngram_join import link_documents
 from registry_lake.llm.packing import pack_pieces, token_pieces
 from registry_lake.llm.sharding import shard_by_bytes
@@ -64,3 +65,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of three-word shingles are at least 90 % equal."""
     return link_documents(_table(spark, data_dir, "documents"), n=3, percent=90)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that occur, exactly or nearly, elsewhere."""
+    return drop_repeated_lines(_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
