@@ -11,16 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 import registry_lake
 from registry_lake.session import shared_root
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipped: set[str] = set()
 
 
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the cluster's shared checkpoint folder.
 
-    Later jobs read the stored rows, also after executors are lost.
+    Later jobs read the stored rows, also after executors are lost. The shuffle
+    files that led to them are freed at once.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    shared_root(spark)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def ship_package(spark: SparkSession) -> None:
