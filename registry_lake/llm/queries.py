@@ -7,14 +7,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registry_lake.llm.decontamination import find_items
 from registry_lake.llm.host_rules import judge_by_host
 from registry_lake.llm.line_dedup import drop_repeated_lines
 from registry_lake.llm.ngram_join import link_documents
 from registry_lake.llm.packing import pack_pieces, token_pieces
 from registry_lake.llm.sharding import shard_by_bytes
+from registry_lake.llm.toxicity import fit_toxicity, score_toxicity
 from registry_lake.llm.url_filter import judge_urls
 
 #: Host, path and verdict of the URL rules.
@@ -70,3 +72,21 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that occur, exactly or nearly, elsewhere."""
     return drop_repeated_lines(_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def _held_out(doc_id: Column) -> Column:
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document; a third of all ids is never learned from."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, _table(spark, data_dir, "labels").filter(~_held_out(F.col("doc_id"))))
+    return score_toxicity(docs, model).select(
+        "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item."""
+    return find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
