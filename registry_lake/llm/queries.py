@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from registry_lake.llm.decontamination import find_items
 from registry_lake.llm.host_rules import judge_by_host
 from registry_lake.llm.line_dedup import drop_repeated_lines
+from registry_lake.llm.main_text import extract_main_text
+from registry_lake.llm.masked_lm import score_likelihood
 from registry_lake.llm.ngram_join import link_documents
 from registry_lake.llm.packing import pack_pieces, token_pieces
 from registry_lake.llm.sharding import shard_by_bytes
@@ -90,3 +92,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item."""
     return find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = extract_main_text(_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a small network trained on the documents predicts each of them."""
+    return score_likelihood(_table(spark, data_dir, "documents"))

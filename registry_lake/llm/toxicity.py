@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,7 +66,7 @@ def train_ftrl(
         zs, p = z[at], penalty[at]
         return np.where(np.abs(zs) <= p, 0.0, -(zs - np.sign(zs) * p) / ((beta + np.sqrt(n[at])) / alpha + l2))
 
-    rows = [np.append(r, bias) for r in rows]
+    rows = [np.append(r, np.int32(bias)) for r in rows]
     for _ in range(epochs):
         for at, label in zip(rows, labels):
             w = weights(at)
@@ -115,16 +116,22 @@ def fit_toxicity(
             ids = [f.astype(np.int32) for f in text_features(texts)]
             yield pa.RecordBatch.from_arrays([batch.column("_order"), batch.column("_label"), pa.array(ids, pa.list_(pa.int32()))], names=["o", "label", "ids"])
 
-    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            return
-        rows = pd.concat(parts).sort_values("o")
-        model = train_ftrl([np.asarray(x, dtype=np.int64) for x in rows["ids"]], rows["label"].to_numpy())
-        yield pd.DataFrame({"feature": np.append(model.features, -1), "weight": np.append(model.weights, model.intercept)})
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order, known, rows = [], [], []
+        for batch in batches:
+            ids = batch.column("ids")
+            rows += np.split(ids.flatten().to_numpy().copy(), np.cumsum(pa.compute.list_value_length(ids).to_numpy())[:-1]) if len(ids) else []
+            order.append(batch.column("o").to_numpy())
+            known.append(batch.column("label").to_numpy())
+        if rows:
+            by_hash = np.argsort(np.concatenate(order), kind="stable")
+            model = train_ftrl([rows[i] for i in by_hash], np.concatenate(known)[by_hash])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(model.features, -1)), pa.array(np.append(model.weights, model.intercept))], names=["feature", "weight"]
+            )
 
     described = chosen.select(F.xxhash64("_id", "_text").alias("_order"), "_label", "_text").mapInArrow(describe, "o long, label int, ids array<int>")
-    found = described.repartition(1).mapInPandas(train, "feature long, weight double").toPandas()
+    found = described.repartition(1).mapInArrow(train, "feature long, weight double").toPandas()
     own = found["feature"] >= 0
     intercept = float(found.loc[~own, "weight"].sum())
     return Model(intercept, found.loc[own, "feature"].to_numpy(dtype=np.int64), found.loc[own, "weight"].to_numpy(dtype=float))
