@@ -10,7 +10,11 @@ groups, whose few part-filled last sequences are the only extra padding.
 from __future__ import annotations
 
 import math
+import re
+import struct
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,16 +24,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from registry_lake.llm.tables import ship_package
+from registry_lake.llm.text_arrays import text_slices
 
 GROUP_DOCUMENTS = 10_000
 _CACHED_WORDS = 300_000
 
 
+_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([^A-Za-z0-9'\x80-\xff]*)")
+
+
 class WordEncoder:
-    """Token ids of texts, for tokenizers that treat white space only as a separator.
+    """Token ids of texts, for tokenizers that lower-case and treat white space only as a separator.
 
     Such a tokenizer gives every word the same ids wherever it stands, so each
-    distinct word is encoded once and then looked up.
+    distinct word is encoded once and then looked up. ASCII letters and the
+    punctuation after them are separate for it, so they are looked up apart.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -37,20 +46,45 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
-        self._ids: dict[bytes, bytes] = {}
+        self._model = self._tokenizer.model
+        self._ids: dict[bytes, bytes] = {b"": b""}
 
-    def encode(self, text: bytes) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        words = text.split()
-        new = list(set(words).difference(self._ids))
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        words = [text.split() for text in texts]
+        new = set(chain.from_iterable(words)).difference(self._ids)
         if new:
             if len(self._ids) > _CACHED_WORDS:
-                self._ids, new = {}, list(set(words))
-            for lo in range(0, len(new), 10_000):
-                part = new[lo: lo + 10_000]
-                for word, found in zip(part, self._tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)):
-                    self._ids[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self._ids.__getitem__, words))
+                self._ids, new = {b"": b""}, set(chain.from_iterable(words))
+            self._learn(new)
+        return [b"".join(map(self._ids.__getitem__, own)) for own in words]
+
+    def _learn(self, words: set[bytes]) -> None:
+        ids, plain, other = self._ids, [], []
+        for word in words:
+            parts = _PLAIN_WORD.fullmatch(word)
+            if parts is None:
+                other.append(word)
+                continue
+            stem, tail = parts[1].lower(), parts[2]
+            if stem not in ids:
+                found = self._model.tokenize(stem.decode())
+                ids[stem] = struct.pack(f"<{len(found)}I", *[token.id for token in found])
+            if tail not in ids:
+                other.append(tail)
+            plain.append((word, stem, tail))
+        for lo in range(0, len(other), 10_000):
+            part = other[lo: lo + 10_000]
+            for word, found in zip(part, self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
+                ids[word] = struct.pack(f"<{len(found)}I", *found.ids)
+        for word, stem, tail in plain:
+            ids[word] = ids[stem] + ids[tail]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """This process's encoder: later tasks find the words of earlier ones."""
+    return WordEncoder(tokenizer_file)
 
 
 def token_pieces(
@@ -69,23 +103,21 @@ def token_pieces(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 500):
-                part = batch.slice(lo, 500)
-                rows, starts, totals, ids = [], [], [], []
-                for row, text in enumerate(part.column(1).cast(pa.binary()).to_pylist()):
-                    tokens = encoder.encode(text or b"") + end
-                    for at in range(0, len(tokens), 4 * capacity):
-                        rows.append(row)
-                        starts.append(at // 4)
-                        totals.append(len(tokens) // 4)
-                        ids.append(tokens[at: at + 4 * capacity])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()),
-                     pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(totals, pa.int64()), pa.array(ids, pa.binary())],
-                    names=schema.names,
-                )
+        encoder = word_encoder(tokenizer_file)
+        for part, texts in text_slices(batches, text_col):
+            rows, starts, totals, ids = [], [], [], []
+            for row, tokens in enumerate(encoder.encode(texts)):
+                tokens += end
+                for at in range(0, len(tokens), 4 * capacity):
+                    rows.append(row)
+                    starts.append(at // 4)
+                    totals.append(len(tokens) // 4)
+                    ids.append(tokens[at: at + 4 * capacity])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()),
+                 pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(totals, pa.int64()), pa.array(ids, pa.binary())],
+                names=schema.names,
+            )
 
     return df.select(id_col, text_col).mapInArrow(pieces, schema)
 

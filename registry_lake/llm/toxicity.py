@@ -21,7 +21,7 @@ from registry_lake.llm.tables import ship_package
 from registry_lake.llm.text_arrays import NON_WORD, Words, hash_words, mix, text_slices
 
 FEATURE_BITS = 20
-MAX_TRAINING_ROWS = 30_000
+MAX_TRAINING_ROWS = 15_000
 
 
 class Model(NamedTuple):

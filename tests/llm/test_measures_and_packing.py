@@ -9,7 +9,7 @@ import pytest
 
 from registry_lake.llm import queries as Q
 from registry_lake.llm.host_rules import fit_beta, judge_by_host
-from registry_lake.llm.packing import best_fit_decreasing, pack_pieces, token_pieces
+from registry_lake.llm.packing import WordEncoder, best_fit_decreasing, pack_pieces, token_pieces
 from registry_lake.llm.sharding import shard_by_bytes
 from registry_lake.llm.url_filter import judge_urls
 
@@ -148,3 +148,12 @@ def test_best_fit_matches_linear_search():
         if fitting:
             rooms.remove(room)
         rooms.append(room - n)
+
+
+def test_word_lookup_equals_the_tokenizer():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = WordEncoder(file)
+    # Made-up texts with contractions, control characters, special tokens and other scripts.
+    texts = ["it's 'tis don't... (a) A'B c3d x!!1 \u00a0y \x1c\x00z a\x00 <|endoftext|> I'LL we'll,", "É é ſ K İx ab”. a” word, WORD. word;;", ""]
+    want = [encoder._tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert encoder.encode([t.encode() for t in texts]) == [b"".join(i.to_bytes(4, "little") for i in ids) for ids in want]
