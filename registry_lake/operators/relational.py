@@ -93,29 +93,21 @@ def tie_break(cols: Sequence[str]) -> list[Column]:
 
 
 def number_versions(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    ts: str,
-    name: str = "version_sequence",
-    slices: int | None = None,
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], ts: str, name: str = "version_sequence"
 ) -> DataFrame:
     """Type-2 history: number each key's versions and give each a validity interval.
 
     ``valid_to`` is the next version's ``ts`` (or the end of time) and only the
-    last version is current. ``order`` must order a key's rows completely.
-
-    A plain window per key would put a very large key in one task. Instead the
-    rows are range-partitioned on (key, order), so a large key's rows spread
-    over several consecutive slices. Rows are numbered inside each (key, slice),
-    and each slice then gets the row count of the key's earlier slices as an
-    offset and the first time of its next slice. That small table has one row
-    per (key, slice).
+    last version is current. ``order`` must order a key's rows completely and
+    begin with ``ts`` ascending.
+
+    A plain window per key would put a very large key in one task. Instead a key's
+    rows are numbered separately for each value of ``ts``, and each of these slices
+    then gets the row count of the key's earlier ones as an offset and the time of
+    its next one. That small table has one row per key and time. A row's slice
+    depends on the row alone, so recomputed or reread rows always meet.
     """
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key_order = [F.col(k).asc_nulls_last() for k in keys]
-    sliced = df.repartitionByRange(n, *key_order, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = df.withColumn("_slice", F.col(ts))
     w = Window.partitionBy(*keys, "_slice").orderBy(*order)
     local = sliced.withColumns({
         "_rn": F.row_number().over(w),
@@ -133,7 +125,7 @@ def number_versions(
         F.lead("_first_ts").over(ws).alias("_next_first"),
         F.lead(F.lit(1)).over(ws).isNotNull().alias("_later"),
     )
-    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys] + [F.col("_slice") == F.col("_k_slice")]
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys] + [F.col("_slice").eqNullSafe(F.col("_k_slice"))]
     j = local.join(parts, cond)
     has_next = F.col("_has_next") | F.col("_later")
     out = j.withColumns({

@@ -87,8 +87,7 @@ def test_number_versions_across_slices(spark):
     rows += [(None, base, "a"), (None, base + dt.timedelta(seconds=1), "b")]
     df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, v string")
     got = {(r.k, r.ts, r.v): (r.version_sequence, r.valid_to, r.is_current)
-           for r in number_versions(df, ["k"], [F.col("ts").asc(), F.col("v").asc_nulls_last()], "ts",
-                                    slices=16).collect()}
+           for r in number_versions(df, ["k"], [F.col("ts").asc(), F.col("v").asc_nulls_last()], "ts").collect()}
     want = {}
     by = {}
     for r in rows:
