@@ -10,6 +10,7 @@ groups, whose few part-filled last sequences are the only extra padding.
 from __future__ import annotations
 
 import math
+import os
 import re
 import struct
 from collections.abc import Iterator, Sequence
@@ -30,18 +31,22 @@ GROUP_DOCUMENTS = 10_000
 _CACHED_WORDS = 300_000
 
 
-_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([^A-Za-z0-9'\x80-\xff]*)")
+_LETTERS_FIRST = re.compile(rb"([A-Za-z\x80-\xff]+)([^A-Za-z0-9'\x80-\xff]*)")
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+#: Byte-level vocabularies write bytes without a visible character as characters from 256 on.
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 
 
 class WordEncoder:
     """Token ids of texts, for tokenizers that lower-case and treat white space only as a separator.
 
     Such a tokenizer gives every word the same ids wherever it stands, so each
-    distinct word is encoded once and then looked up. ASCII letters and the
+    distinct word is encoded once and then looked up. Latin letters and the
     punctuation after them are separate for it, so they are looked up apart.
     """
 
     def __init__(self, tokenizer_file: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already keeps all cores busy
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -62,13 +67,17 @@ class WordEncoder:
     def _learn(self, words: set[bytes]) -> None:
         ids, plain, other = self._ids, [], []
         for word in words:
-            parts = _PLAIN_WORD.fullmatch(word)
-            if parts is None:
+            parts = _LETTERS_FIRST.fullmatch(word)
+            stem, tail = (parts[1].lower(), parts[2]) if parts else (b"", b"")
+            if stem and not stem.isascii():
+                letters = stem.decode()
+                # Other scripts have rules for case and composed letters, which are left to the tokenizer.
+                stem = letters.lower().encode() if letters.isalpha() and max(letters) < "\u0130" else b""
+            if not stem:
                 other.append(word)
                 continue
-            stem, tail = parts[1].lower(), parts[2]
             if stem not in ids:
-                found = self._model.tokenize(stem.decode())
+                found = self._model.tokenize(stem.decode("latin-1").translate(_BYTE_CHARS))
                 ids[stem] = struct.pack(f"<{len(found)}I", *[token.id for token in found])
             if tail not in ids:
                 other.append(tail)
