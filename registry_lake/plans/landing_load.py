@@ -19,7 +19,6 @@ def load_landing_files(wh: Warehouse, files: DataFrame) -> list[LoadResult]:
     table when it completes. A file already applied by an earlier run is
     skipped, so a rerun after a stop goes on where it ended.
     """
-    wh.repair_audit()
     listing = files.select("path", "modification_time").orderBy("modification_time", "path").collect()
     results = []
     for row in listing:

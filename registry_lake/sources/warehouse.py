@@ -40,7 +40,6 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("records_processed", T.LongType()),
     T.StructField("error_message", T.StringType()),
 ])
-APPLIED_SCHEMA = COMMIT_SCHEMA
 
 # The log folder holds both kinds of row under one schema.
 LOG_SCHEMA = T.StructType(list(COMMIT_SCHEMA) + [T.StructField("kind", T.StringType())])
@@ -65,6 +64,7 @@ class Warehouse:
         self._max_id: int | None = None
         self._current: int | None = None
         self._applied: set[str] | None = None
+        self._open: dict[str, tuple[int, dt.datetime]] | None = None
         self.row_counts: dict[tuple[str, str], int] = {}
         self._schemas: dict[tuple[str, str], T.StructType] = {}
 
@@ -118,41 +118,49 @@ class Warehouse:
             F.lit("audit").alias("kind"),
         )
         self._write_log(rows, "overwrite")
-        self._max_id, self._current, self._applied = None, 0, set()
+        self._max_id, self._current, self._applied, self._open = None, 0, set(), {}
         return self
 
     def _write_log(self, rows: DataFrame, mode: str = "append") -> None:
         cols = [f.name for f in LOG_SCHEMA]
         rows.select(*cols).coalesce(1).write.mode(mode).partitionBy("kind").parquet(self.log_path)
 
-    def _log(self, kind: str) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).filter(F.col("kind") == kind)
+    def _log(self, *kinds: str) -> DataFrame:
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).filter(F.col("kind").isin(*kinds))
 
     def audit(self) -> DataFrame:
-        return self._log("audit").select(*[f.name for f in AUDIT_SCHEMA])
+        """All status rows; a finished load's commit record is also its final row."""
+        return self._log("audit", "commit").select(*[f.name for f in AUDIT_SCHEMA])
 
     def applied(self) -> DataFrame:
         return self._log("commit").select(*[f.name for f in COMMIT_SCHEMA])
 
+    def open_load(self, source: str, start_time: dt.datetime) -> tuple[int, dt.datetime]:
+        """Load number and start time for ``source``: those of its interrupted load, or new ones."""
+        if self._open is None:
+            started = self._log("audit").filter("status = 'IN_PROGRESS' and source is not null")
+            started = started.join(self.applied().select("load_id"), "load_id", "left_anti")
+            # one row per interrupted load
+            self._open = {r["source"]: (r["load_id"], r["start_time"]) for r in started.collect()}
+        if source in self._open:
+            return self._open.pop(source)
+        load_id = self.next_load_id()
+        self._write_log(self.spark.createDataFrame([(load_id, source, None, "IN_PROGRESS", start_time, None, 0, None, "audit")], LOG_SCHEMA))
+        self._max_id = load_id
+        return load_id, start_time
+
     def next_load_id(self) -> int:
         if self._max_id is None:
             top = self.audit().agg(F.max("load_id")).first()[0]
             self._max_id = int(top or 0)
         return self._max_id + 1
 
-    def append_audit(self, rows: list[tuple]) -> None:
-        full = [(r[0], None, None, r[4], r[1], r[2], r[3], r[5], "audit") for r in rows]
-        self._write_log(self.spark.createDataFrame(full, LOG_SCHEMA))
-        if self._max_id is not None:
-            self._max_id = max([self._max_id] + [int(r[0]) for r in rows])
-
     def finish_load(self, load_id: int, source: str, batch_id: int | None, status: str,
                     start_time: dt.datetime, end_time: dt.datetime, records: int,
                     error_message: str | None) -> None:
-        """Append the final audit row and the commit record of a load in one write."""
-        audit = (load_id, None, None, status, start_time, end_time, records, error_message, "audit")
+        """Append a load's one final record, which publishes its raw table and is its last audit row."""
         commit = (load_id, source, batch_id, status, start_time, end_time, records, error_message, "commit")
-        self._write_log(self.spark.createDataFrame([audit, commit], LOG_SCHEMA))
+        self._write_log(self.spark.createDataFrame([commit], LOG_SCHEMA))
         if self._max_id is not None:
             self._max_id = max(self._max_id, load_id)
         if self._applied is not None:
@@ -160,16 +168,6 @@ class Warehouse:
         if status == "COMPLETED" and self._current is not None:
             self._current = max(self._current, load_id)
 
-    def repair_audit(self) -> None:
-        """Check that every committed load has its final audit row (both are written together)."""
-        finals = self.audit().filter(F.col("status") != "IN_PROGRESS").select("load_id")
-        missing = self.applied().join(finals, "load_id", "left_anti").select(
-            "load_id", "start_time", "end_time", "records_processed", "status", "error_message"
-        )
-        lost = [tuple(r) for r in missing.collect()]  # at most one row per interrupted load
-        if lost:
-            self.append_audit(lost)
-
     def was_applied(self, source: str) -> bool:
         if self._applied is None:
             # one row per finished load: bounded by the number of files ever loaded

@@ -52,6 +52,9 @@ def apply_batch(
     results = []
     for f in files:
         if wh.was_applied(f["file_name"]):
+            last = wh.applied().filter((F.col("source") == f["file_name"]) & (F.col("load_id") == wh.current_load_id())).first()
+            if on_load is not None and last is not None:
+                on_load(wh, LoadResult(last["load_id"], last["source"], last["status"], last["records_processed"]))
             continue
         recs = batch.filter(F.col("file_name") == f["file_name"]).select("pos", "doc")
         res = apply_load(wh, recs, f["arrived_at"], f["file_name"], batch_id)
@@ -74,10 +77,9 @@ def ingest_stream(
     By default every drop now present is applied and the call returns when they
     are done. With ``every`` (for example ``"5 minutes"``) the stream keeps
     running on that processing-time trigger and the running query is returned.
-    A load interrupted between its commit record and its final audit row gets
-    that row first, before new drops are read.
+    After a stop, an interrupted load resumes under its number, and ``on_load`` runs
+    for a load that was published just before the stop.
     """
-    wh.repair_audit()
     ck = checkpoint_dir or os.path.join(wh.root, "_checkpoints", "ingest")
     writer = (
         read_drops(spark, drops_dir).writeStream

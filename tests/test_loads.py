@@ -98,3 +98,25 @@ def test_landing_folder_load(spark, d):
     errors = [r for r in wh.audit().collect() if r.status == "ERROR" and r.load_id > 107]
     assert len(errors) == sum(not s["loadable"] for s in summary)
     assert all(any(r.error_message.startswith(s["file_name"]) for r in errors) for s in summary if not s["loadable"])
+
+
+def test_interrupted_load_resumes(spark, tmp_path, monkeypatch):
+    """A job that dies leaves no final record; the next attempt ends the same load."""
+    # Made-up records and a made-up path with an apostrophe.
+    source = "/landing/o'brien.json"
+    raw = spark.createDataFrame([], "_loaded_at timestamp_ntz, ce_id bigint, id_340b string, data string, data_hash string")
+    history = spark.createDataFrame([], "load_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, records_processed bigint, status string, error_message string")
+    good = spark.createDataFrame([(0, '{"ceId": 1, "id340B": "A"}')], "pos bigint, doc string")
+    wh = Warehouse(spark, str(tmp_path)).initialize(raw, history)
+    with monkeypatch.context() as m:
+        m.setattr(L, "upsert", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("job cancelled")))
+        with pytest.raises(RuntimeError):
+            L.apply_load(wh, good, L.utc_now(), source)
+    again = Warehouse(spark, str(tmp_path))
+    assert not again.was_applied(source)
+    assert L.apply_load(again, good, L.utc_now(), source).status == "COMPLETED"
+    assert sorted((r.load_id, r.status) for r in again.audit().collect()) == [(1, "COMPLETED"), (1, "IN_PROGRESS")]
+    assert again.current_raw().count() == 1
+
+    bad = L.apply_load(again, spark.createDataFrame([(3, "{")], "pos bigint, doc string"), L.utc_now(), source + "2")
+    assert bad.status == "ERROR" and bad.error_message.startswith(f"{source}2: record at position 3 is ")
