@@ -234,8 +234,7 @@ def fact_provider_participation(parsed: DataFrame, as_of: str = AS_OF, run_ts: s
         ((F.col("medicaid_id_count") > 0) & (F.col("npi_count") > 0)).alias("has_both_medicaid_and_npi"),
         in_delimited_list("primary_state", "medicaid_states").alias("primary_state_has_medicaid"),
         in_delimited_list("primary_state", "npi_states").alias("primary_state_has_npi"),
-        null_if_end_of_time(F.greatest("participating_start_date", "_m_loaded", "_n_loaded"))
-        .alias("first_participation_date"),
+        F.greatest("participating_start_date", "_m_loaded", "_n_loaded").alias("first_participation_date"),
         null_if_end_of_time(F.least(F.coalesce("termination_date", eot), "_m_loaded", "_n_loaded"))
         .alias("last_participation_date"),
         "is_participating", "participating_start_date", "certified_date", "termination_date",

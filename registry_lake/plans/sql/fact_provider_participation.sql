@@ -29,7 +29,7 @@ SELECT
     coalesce(m.c, 0) > 0 AND coalesce(n.c, 0) > 0 AS has_both_medicaid_and_npi,
     coalesce(list_contains(string_split(nullif(m.states, ''), ', '), e.primary_state), false) AS primary_state_has_medicaid,
     coalesce(list_contains(string_split(nullif(n.states, ''), ', '), e.primary_state), false) AS primary_state_has_npi,
-    nullif(greatest(e.participating_start_date, m.first_l, n.first_l), TIMESTAMP '9999-12-31 00:00:00')
+    greatest(e.participating_start_date, m.first_l, n.first_l)
         AS first_participation_date,
     nullif(least(coalesce(e.termination_date, TIMESTAMP '9999-12-31 00:00:00'), m.last_l, n.last_l),
            TIMESTAMP '9999-12-31 00:00:00') AS last_participation_date,
