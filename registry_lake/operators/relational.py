@@ -21,32 +21,6 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-# Largest number of repeated keys broadcast to every task when removing copies.
-COPY_BROADCAST_LIMIT = 200_000
-
-
-def drop_copies(df: DataFrame, keys: Sequence[str], broadcast_limit: int = COPY_BROADCAST_LIMIT) -> DataFrame:
-    """Keep one row per key where rows sharing a key are exact copies.
-
-    Repeated keys are found and counted by a narrow aggregation of the keys
-    alone (one small job). With none, the rows pass unchanged. With at most
-    ``broadcast_limit``, the repeated keys are broadcast: unique rows pass an
-    anti join and only the repeated rows are deduplicated, so whole rows are
-    not shuffled to remove a few copies. Beyond the limit a plain shuffle
-    deduplication is used.
-    """
-    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).filter("_copies > 1").select(*keys)
-    n = repeated.count()
-    if n == 0:
-        return df
-    if n > broadcast_limit:
-        return df.dropDuplicates(list(keys))
-    small = F.broadcast(repeated)
-    once = df.join(small, list(keys), "left_anti")
-    twice = df.join(small, list(keys), "left_semi").dropDuplicates(list(keys))
-    return once.unionByName(twice)
-
-
 def require(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Drop rows where any listed column is NULL."""
     return df.dropna(subset=list(cols))

@@ -115,9 +115,6 @@ def test_generic_operators(spark):
     arr = spark.createDataFrame([(1, [1, 2]), (2, None), (3, [])], "k bigint, a array<int>")
     assert sorted((r.k, r.element) for r in R.explode_array(arr, F.col("a")).collect()) == [(1, 1), (1, 2)]
     assert [r.v for r in length_between(df, "v", 2, 3).collect()] == ["x", "y", "z"]
-    copies = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k bigint, v string")
-    assert sorted(tuple(r) for r in R.drop_copies(copies, ["k"]).collect()) == [(1, "a"), (2, "b")]
-    assert sorted(tuple(r) for r in R.drop_copies(copies, ["k"], broadcast_limit=0).collect()) == [(1, "a"), (2, "b")]
 
 
 def test_json_type_and_flatten(spark):
