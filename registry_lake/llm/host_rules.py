@@ -96,8 +96,8 @@ def judge_by_host(
 
     A document fails by itself (``base_failed``) with under 50 words or when more
     than half of its words repeat. For its host's rate it also counts as failed
-    when over a tenth of its characters are symbols or over 30 % of its words'
-    lines repeat. A host is rejected when its shrunken failure rate exceeds
+    when it has more than one symbol per ten characters of words or at least ten
+    repeated lines. A host is rejected when its shrunken failure rate exceeds
     ``max_failing``. A null host is a group of its own and is never rejected.
     Repeated rows each count and stay.
     """
