@@ -10,7 +10,6 @@ groups, whose few part-filled last sequences are the only extra padding.
 from __future__ import annotations
 
 import math
-import os
 import re
 import struct
 from collections.abc import Iterator, Sequence
@@ -23,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from registry_lake.llm.tables import ship_package
 from registry_lake.llm.text_arrays import text_slices
 
 GROUP_DOCUMENTS = 10_000
-_CACHED_WORDS = 300_000
-
+_CACHED_WORDS = 1_000_000
 
 _LETTERS_FIRST = re.compile(rb"([A-Za-z\x80-\xff]+)([^A-Za-z0-9'\x80-\xff]*)")
 _SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -37,57 +36,59 @@ _SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 
 
+class _WordIds(dict):
+    """Ids by word, as little-endian unsigned 32-bit numbers; a new word is encoded when first looked up.
+
+    Latin letters and the punctuation after them are separate for the tokenizer,
+    so they are looked up apart.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__({b"": b""})
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        parts = _LETTERS_FIRST.fullmatch(word)
+        letters = parts[1].decode() if parts else ""
+        # Other scripts have rules for case and composed letters, which are left to the tokenizer.
+        if not letters or not letters.isascii() and not (letters.isalpha() and max(letters) < "\u0130"):
+            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        elif parts[2] or not letters.islower():
+            found = self[letters.lower().encode()] + self[parts[2]]
+        else:
+            shown = letters if letters.isascii() else word.decode("latin-1").translate(_BYTE_CHARS)
+            ids = [token.id for token in self._model.tokenize(shown)]
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
+        return found
+
+
+def _words(text: bytes) -> list[bytes]:
+    # Before a combining mark (lead bytes CC and CD), case decides which letters are composed.
+    return (text if b"\xcc" in text or b"\xcd" in text else text.lower()).split()
+
+
 class WordEncoder:
     """Token ids of texts, for tokenizers that lower-case and treat white space only as a separator.
 
     Such a tokenizer gives every word the same ids wherever it stands, so each
-    distinct word is encoded once and then looked up. Latin letters and the
-    punctuation after them are separate for it, so they are looked up apart.
+    distinct word is encoded once and then looked up.
     """
 
     def __init__(self, tokenizer_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already keeps all cores busy
-        from tokenizers import Tokenizer
-
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
-        self._model = self._tokenizer.model
-        self._ids: dict[bytes, bytes] = {b"": b""}
+        self._ids = _WordIds(self._tokenizer)
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        words = [text.split() for text in texts]
-        new = set(chain.from_iterable(words)).difference(self._ids)
-        if new:
-            if len(self._ids) > _CACHED_WORDS:
-                self._ids, new = {b"": b""}, set(chain.from_iterable(words))
-            self._learn(new)
-        return [b"".join(map(self._ids.__getitem__, own)) for own in words]
-
-    def _learn(self, words: set[bytes]) -> None:
-        ids, plain, other = self._ids, [], []
-        for word in words:
-            parts = _LETTERS_FIRST.fullmatch(word)
-            stem, tail = (parts[1].lower(), parts[2]) if parts else (b"", b"")
-            if stem and not stem.isascii():
-                letters = stem.decode()
-                # Other scripts have rules for case and composed letters, which are left to the tokenizer.
-                stem = letters.lower().encode() if letters.isalpha() and max(letters) < "\u0130" else b""
-            if not stem:
-                other.append(word)
-                continue
-            if stem not in ids:
-                found = self._model.tokenize(stem.decode("latin-1").translate(_BYTE_CHARS))
-                ids[stem] = struct.pack(f"<{len(found)}I", *[token.id for token in found])
-            if tail not in ids:
-                other.append(tail)
-            plain.append((word, stem, tail))
-        for lo in range(0, len(other), 10_000):
-            part = other[lo: lo + 10_000]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                ids[word] = struct.pack(f"<{len(found)}I", *found.ids)
-        for word, stem, tail in plain:
-            ids[word] = ids[stem] + ids[tail]
+        found = [b"".join(map(self._ids.__getitem__, _words(text))) for text in texts]
+        if len(self._ids) > _CACHED_WORDS:  # frequent words are among the latest
+            latest = _WordIds(self._tokenizer)
+            latest.update((word, self._ids[word]) for word in set(chain.from_iterable(map(_words, texts))))
+            self._ids = latest
+        return found
 
 
 @lru_cache(maxsize=1)
