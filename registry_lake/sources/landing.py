@@ -5,10 +5,9 @@ The input is a file listing with contents (``path``, ``modification_time``,
 folder with Spark's ``binaryFile`` source. An export is one JSON object whose
 ``coveredEntities`` key holds an array; each element is one record.
 
-A file is parsed whole into a variant, which is strict, so truncated text, a
-second document after the first, or JSON Lines do not pass as an export.
-Spark caps one variant at 128 MiB, so a single larger export needs splitting
-upstream into several files or JSON Lines, which this reader also accepts.
+Every element is parsed into a variant of its own, so Spark's limit of 128 MiB
+for one variant holds for a record and not for a file. Truncated text, a second
+document after the first, or JSON Lines do not pass as an export.
 """
 
 from __future__ import annotations
@@ -16,11 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_lake.functions.json import array_at, bigint_at, is_json_object
+from registry_lake.functions.json import bigint_at, is_json_object
 from registry_lake.operators.relational import computed_once
 
 ARRAY_KEY = "coveredEntities"
 
+#: JSON as the standard has it; text that cannot be read goes to ``_bad``.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
+
 
 def read_landing_folder(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """List a folder (recursively) as ``path, modification_time, length, content``."""
@@ -34,24 +36,39 @@ def read_landing_folder(spark: SparkSession, path: str, pattern: str = "*") -> D
 def decoded_text(content: Column) -> Column:
     """File bytes as UTF-8 text with one leading byte-order mark removed."""
     text = F.make_valid_utf8(content.cast("string"))
-    return F.regexp_replace(text, "^\\x{FEFF}", "")
+    return F.when(text.startswith("\ufeff"), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+
+
+def _inside(before: str, text: Column, after: str, fields: str) -> Column:
+    return F.from_json(F.concat(F.lit(before), text, F.lit(after)), f"{fields}, _bad string", _STRICT)
+
+
+def is_single_document(text: Column) -> Column:
+    """True when ``text`` is one JSON value with nothing after it.
+
+    Spark's parser ignores what follows the first value. Text that goes on after
+    its value cannot be valid both as a field's value and as an array's only
+    element: what continues or closes an object breaks an array.
+    """
+    return _inside('{"file":', text, "}", "none int")["_bad"].isNull() & _inside('{"file":[', text, "]}", "none int")["_bad"].isNull()
 
 
 def envelope(files: DataFrame) -> DataFrame:
-    """Each file with its decoded text, its parsed value and its record array (NULL if not an export)."""
-    df = files.withColumn("_text", decoded_text(F.col("content")))
-    df = df.withColumn("_v", F.try_parse_json("_text"))
-    obj = is_json_object(F.col("_text"), F.col("_v"))
-    return computed_once(df.withColumn("_records", F.when(obj, array_at(F.col("_v"), f"$.{ARRAY_KEY}"))))
+    """Each file with its decoded text and its record array (NULL if not an export)."""
+    df = files.select("path", "modification_time", decoded_text(F.col("content")).alias("_text"))
+    text = F.col("_text")
+    records = F.from_json(text, f"{ARRAY_KEY} array<variant>, _bad string", _STRICT)[ARRAY_KEY]
+    is_object = text.rlike(r"^[ \t\r\n]*\{")
+    return computed_once(df.withColumn("_records", F.when(is_object & is_single_document(text), records)))
 
 
-def rejection_reason(text: Column, v: Column, records: Column) -> Column:
-    return (
+def rejection_reason(text: Column, records: Column) -> Column:
+    return F.when(records.isNull(), (
         F.when(F.length(F.trim(text)) == 0, F.lit("empty file"))
-        .when(v.isNull(), F.lit("not a single JSON document (truncated, JSON Lines or not JSON)"))
+        .when(~is_single_document(text), F.lit("not a single JSON document (truncated, JSON Lines or not JSON)"))
         .when(~text.rlike(r"^[ \t\r\n]*\{"), F.lit("root is not a JSON object"))
-        .when(records.isNull(), F.lit(f"no {ARRAY_KEY} array"))
-    )
+        .otherwise(F.lit(f"no {ARRAY_KEY} array"))
+    ))
 
 
 def export_envelope_scan(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +84,7 @@ def export_envelope_scan(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         bigint_at(F.col("_e"), "$.ceId").alias("ce_id"),
     )
     rejected = env.select(
-        "path", rejection_reason(F.col("_text"), F.col("_v"), F.col("_records")).alias("reason")
+        "path", rejection_reason(F.col("_text"), F.col("_records")).alias("reason")
     ).filter(F.col("reason").isNotNull())
     return records, rejected
 

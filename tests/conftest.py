@@ -13,6 +13,7 @@ def spark():
     s = (
         SparkSession.builder.master("local[4]")
         .appName("registry-lake-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")

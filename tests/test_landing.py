@@ -6,6 +6,8 @@ Every file here is made up for the test, including the broken ones.
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from registry_lake.sources import landing as LD
 
 T = dt.datetime(2025, 3, 1)
@@ -42,6 +44,30 @@ def test_envelope_scan(spark):
     assert rej == {"truncated.json", "empty.json", "lines.jsonl", "table.csv", "wrong_root.json", "two_docs.json"}
 
 
+def test_text_after_the_document_is_found(spark):
+    good = json.dumps(GOOD)
+    after = ["}", "]", "]}", "}]", ', "x": 1', ", {}", ",", ' "x"', "{}", "] }", "}, {"]
+    recs, rejected = LD.export_envelope_scan(files(spark, [(f"{i}.json", (good + x).encode()) for i, x in enumerate([*after, " \r\n"])]))
+    assert {r.path for r in recs.collect()} == {f"{len(after)}.json"}
+    assert {r.path for r in rejected.collect()} == {f"{i}.json" for i in range(len(after))}
+
+
+def test_rejection_reasons(spark):
+    made = {"a": b" ", "b": b'{"coveredEntities": [1', "c": b"[1]", "d": b'{"coveredEntities": {}}', "e": b'{"coveredEntities": null}', "f": b"{'coveredEntities': []}"}
+    got = {r.path: r.reason.split(" (")[0] for r in LD.export_envelope_scan(files(spark, made.items()))[1].collect()}
+    none, broken = "no coveredEntities array", "not a single JSON document"
+    assert got == {"a": "empty file", "b": broken, "c": "root is not a JSON object", "d": none, "e": none, "f": broken}
+
+
+def test_export_over_128_mib_gives_all_records(spark):
+    record = lambda i: F.concat(F.lit('{"ceId":'), i.cast("string"), F.lit(',"note":"'), F.repeat(F.lit("x"), 1_000_000), F.lit('"}'))
+    records = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(140)), record), ",")
+    content = F.concat(F.lit('{"coveredEntities":['), records, F.lit("]}")).cast("binary")
+    export = spark.range(1).select(F.lit("large.json").alias("path"), F.lit(T).alias("modification_time"), content.alias("content"))
+    got = LD.export_envelope_scan(export)[0].agg(F.count("pos"), F.sum("ce_id"), F.min(F.length("element"))).first()
+    assert got[0] == 140 and got[1] == 140 * 141 // 2 and got[2] > 1_000_000
+
+
 def test_landing_records_accept_json_lines(spark):
     recs = LD.landing_records(sample(spark)).collect()
     ok = {r.source for r in recs if r.file_ok}
