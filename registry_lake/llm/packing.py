@@ -28,7 +28,7 @@ from registry_lake.llm.tables import ship_package
 from registry_lake.llm.text_arrays import text_slices
 
 GROUP_DOCUMENTS = 10_000
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 600_000
 
 _LETTERS_FIRST = re.compile(rb"([A-Za-z\x80-\xff]+)([^A-Za-z0-9'\x80-\xff]*)")
 _SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
