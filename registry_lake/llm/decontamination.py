@@ -19,7 +19,8 @@ from registry_lake.llm.tables import ship_package
 from registry_lake.llm.text_arrays import NON_WORD, text_slices
 
 ITEMS_PER_PASS = 20_000
-MIN_WORDS = 5
+#: An item is looked for if it has so many words or, as some scripts have no spaces, so many bytes (nine Chinese characters).
+MIN_WORDS, MIN_BYTES = 5, 25
 _PLAIN = bytes.maketrans(NON_WORD + bytes(range(65, 91)), b" " * len(NON_WORD) + bytes(range(97, 123)))
 
 
@@ -114,8 +115,8 @@ def find_items(
     Case, punctuation and white space don't count. An item is found when at most
     ``rate`` edits per character of it turn it into a part of the document.
     ``last_word`` is the number of the passage's last word in the document. Items
-    with fewer than five words are too common to mean anything and are left out,
-    as are null texts. Repeated items and documents are each reported. Items are
+    with fewer than five words and 25 bytes are too common to mean anything and are
+    left out, as are null texts. Repeated items and documents are each reported. Items are
     looked for in blocks of ``ITEMS_PER_PASS``, so their number has no limit.
     """
     ship_package(docs.sparkSession)
@@ -128,7 +129,7 @@ def find_items(
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64(item_col, item_text_col), F.lit(blocks)) == block) if blocks > 1 else items
         listed = [(r[0], plain((r[1] or "").encode())) for r in own.select(item_col, item_text_col).collect()]
-        listed = [(i, text) for i, text in listed if text.count(" ") >= MIN_WORDS - 1]
+        listed = [(i, text) for i, text in listed if text.count(" ") >= MIN_WORDS - 1 or len(text) >= MIN_BYTES]
 
         def search(batches: Iterator[pa.RecordBatch], listed=listed) -> Iterator[pa.RecordBatch]:
             finder = ItemFinder([text for _, text in listed], rate) if listed else None

@@ -91,3 +91,11 @@ def test_odd_passages(spark):
     rows = find_items(docs, items).collect()
     assert sorted((r.doc_id or 0, r.item_id) for r in rows) == [(0, 10), (0, 11), (1, 10), (1, 11)]
     assert find_items(docs.limit(0), items).count() == 0 and find_items(docs, items.limit(0)).count() == 0
+
+
+def test_passages_without_spaces(spark):
+    # Made-up question in Japanese, and one of four long words.
+    item, words = "水の沸点は標高が高くなるとどのように変わりますか", "Photosynthesis requires chlorophyll molecules"
+    docs = spark.createDataFrame([(1, "前の文です。" + item + "。次の文です。"), (2, "別の文だけがここにあります。"), (3, f"So {words}.")], "doc_id long, text string")
+    items = spark.createDataFrame([(10, item), (11, words), (12, "文です")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in find_items(docs, items).collect()) == [(1, 10), (3, 11)]
