@@ -24,7 +24,7 @@ from registry_lake.llm.page_layouts import labelled_page
 from registry_lake.llm.tables import ship_package
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|head|iframe|select|textarea)\b(?:[^>]*/>|.*?(?:</\1\s*>|$))"
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|title|iframe|select|textarea)\b(?:[^>]*/>|.*?(?:</\1\s*>|$))"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I,
 )
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)

@@ -44,6 +44,12 @@ def test_odd_pages(spark, extractor):
     assert [len(r.text) for r in rows] == [0, 0, 499_999]
 
 
+@pytest.mark.parametrize("between", ["</head><body>", "<body>", ""])
+def test_head_without_end_tag(between):
+    page = f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>{between}<article><p>First.<p>Second.</article>"
+    assert [b.text for b in blocks_of(page)] == ["First.", "Second."]
+
+
 def test_marginals_equal_enumeration():
     scores, stay, start = np.array([0.3, -1.0, 2.0, 0.1]), 0.7, -0.4
     total, main, both = 0.0, np.zeros(4), 0.0
