@@ -1,6 +1,6 @@
 """Ready-made jobs over the corpus tables, each ``(spark, data_dir) -> DataFrame``.
 
-``data_dir`` holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as Parquet.
+``data_dir`` holds ``documents``, ``pages``, ``embeddings``, ``benchmark`` and ``labels`` as Parquet.
 """
 
 from __future__ import annotations
@@ -10,16 +10,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registry_lake.llm.collocations import collocations
 from registry_lake.llm.decontamination import find_items
 from registry_lake.llm.host_rules import judge_by_host
 from registry_lake.llm.line_dedup import drop_repeated_lines
 from registry_lake.llm.main_text import extract_main_text
 from registry_lake.llm.masked_lm import score_likelihood
+from registry_lake.llm.mixing import count_words, mix_sources
 from registry_lake.llm.ngram_join import link_documents
 from registry_lake.llm.packing import pack_pieces, token_pieces
 from registry_lake.llm.sharding import shard_by_bytes
 from registry_lake.llm.toxicity import fit_toxicity, score_toxicity
 from registry_lake.llm.url_filter import judge_urls
+from registry_lake.llm.whitening import fit_whitening, whiten
 
 #: Host, path and verdict of the URL rules.
 URL_RULES = [
@@ -103,3 +106,28 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a small network trained on the documents predicts each of them."""
     return score_likelihood(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 16 leading components, each scaled to a variance of one."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors, components=16)
+    shares = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
+    rows = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", F.get(shares, F.col("i")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix all documents by source weight into one and a half times their words, none more than twice."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    return mix_sources(docs, weights=[3, 1, 2]).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("often")).alias("taken")
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, data_dir, "documents"), threshold=100, longest=5, top=2000)

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 import registry_lake
-from registry_lake.session import shared_root
+from registry_lake.session import new_run_dir, shared_root
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipped: set[str] = set()
@@ -46,3 +46,23 @@ def ship_package(spark: SparkSession) -> None:
             out.write(file, Path(root.name) / file.relative_to(root))
     sc.addPyFile(str(archive))
     _shipped.add(sc.applicationId)
+
+
+class Scratch:
+    """Tables that one job writes and reads again, as Parquet in a folder of its own.
+
+    The folder lies in the cluster's shared checkpoint folder, so tables outlive lost
+    executors. ``remove`` deletes it, or one of its tables, once nothing reads it any more.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.root = spark, new_run_dir(spark, job)
+
+    def write(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+        writer = df.write if by is None else df.write.partitionBy(by)
+        writer.parquet(f"{self.root}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
+
+    def remove(self, name: str = "") -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}" if name else self.root)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
