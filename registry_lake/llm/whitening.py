@@ -94,48 +94,44 @@ def _centred(rows: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
     return (rows - whole.astype(np.int64)) - ((sums - whole * n) / n).astype(np.float64)
 
 
-def _orthogonal(v: np.ndarray, to: np.ndarray) -> np.ndarray:
-    for _ in range(2):
-        v = v - to.T @ (to @ v)
-    return v
-
-
 def bidiagonalise(product: Callable[[np.ndarray], tuple[np.ndarray, float]], dims: int, norm2: float, wanted: int) -> tuple[np.ndarray, np.ndarray]:
     """Right singular vectors (rows) and singular values of a matrix X, the largest ``wanted`` first.
 
     ``product(w)`` returns Xᵀu and u·u for u = Xw. ``norm2`` is the sum of X's squared
     entries. The steps end when the wanted values have converged and what is left of
-    X is too small to hide another one as large, or when all dimensions are used.
+    X is too small to hide another one as large, or when all of X is used up.
     """
     rng = np.random.default_rng(5)
     right, left, images = np.empty((0, dims)), np.empty((0, dims)), np.empty((0, dims))
-    small, b = 1e-13 * np.sqrt(norm2), np.zeros((dims, dims))
-    v, beta = rng.standard_normal(dims), 0.0
+    small, b = 1e-12 * np.sqrt(norm2), np.zeros((dims, dims))
+    v, beta, sigma, qt = np.zeros(dims), 0.0, np.empty(0), np.empty((0, 0))
     for k in range(dims):
         if beta <= small:
-            # What the earlier directions reach is used up: go on with a new one, not linked to them.
-            v, beta = _orthogonal(rng.standard_normal(dims), right), 0.0
-            v /= np.linalg.norm(v)
-        right = np.vstack([right, v])
-        if k:
-            b[k - 1, k] = beta
+            # What the earlier directions reach is used up: go on with another mix of the rows.
+            v, beta = product(rng.standard_normal(dims))[0], 0.0
+            reach = np.linalg.norm(v)
+            v = v - right.T @ (right @ v)
+            if np.linalg.norm(v) <= 1e-11 * reach:
+                break
+        for _ in range(3):
+            v = v / np.linalg.norm(v)
+            v = v - right.T @ (right @ v)
+        v = v / np.linalg.norm(v)
         w = v - beta * left[-1] if k else v
         image, square = product(w)
         overlap = left @ image
-        w, image = w - left.T @ overlap, image - images.T @ overlap
-        alpha = np.sqrt(max(square - overlap @ overlap, 0.0))
-        if alpha > small:
-            w, image, b[k, k] = w / alpha, image / alpha, alpha
-        else:
-            w, image = np.zeros(dims), np.zeros(dims)
-        left, images = np.vstack([left, w]), np.vstack([images, image])
-        rest = _orthogonal(image, right)
-        beta = float(np.linalg.norm(rest))
-        v = rest / beta if beta else rest
+        w, image, alpha = w - left.T @ overlap, image - images.T @ overlap, np.sqrt(max(square - overlap @ overlap, 0.0))
+        if alpha <= small:
+            break
+        right, left, images = np.vstack([right, v]), np.vstack([left, w / alpha]), np.vstack([images, image / alpha])
+        b[k, k] = alpha
+        if k:
+            b[k - 1, k] = beta
         p, sigma, qt = np.linalg.svd(b[: k + 1, : k + 1])
-        if k + 1 >= wanted:
-            converged = np.all(beta * np.abs(p[-1, :wanted]) <= PRECISION * sigma[0])
-            if converged and norm2 - np.sum(sigma**2) < sigma[wanted - 1] ** 2 * (1 - 1e-9):
+        v = images[-1] - right.T @ (right @ images[-1])
+        beta = float(np.linalg.norm(v))
+        if k + 1 >= wanted and np.all(beta * np.abs(p[-1, :wanted]) <= PRECISION * sigma[0]):
+            if norm2 - np.sum(sigma**2) < sigma[wanted - 1] ** 2 * (1 - 1e-9):
                 break
     return qt @ right, sigma
 
