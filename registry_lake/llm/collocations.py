@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registry_lake.llm.joins import small_side
-from registry_lake.llm.tables import Scratch, ship_package, stored
+from registry_lake.llm.tables import Scratch, freed_shuffles, ship_package, stored
 from registry_lake.llm.text_arrays import mix, text_slices
 
 SHARDS = 4
@@ -56,44 +56,71 @@ class Phrases:
         self.seed = pd.util.hash_array(np.array([lang], dtype=object), categorize=False)[0]
 
     def counts(self, starts: np.ndarray, n: int, slots: np.ndarray) -> pa.RecordBatch:
-        """How often each different phrase of ``n`` words occurs at the given places."""
+        """How often each different phrase of ``n`` words occurs at the given places, with its slot."""
         codes = self.ids[starts]
         for k in range(1, n):
             codes = pd.factorize(codes * (1 << 31) + self.ids[starts + k])[0]
         codes, different = pd.factorize(codes)
-        sample = np.empty(len(different), dtype=np.int64)
-        sample[codes[::-1]] = starts[::-1]
-        parts = [self.words.take(pa.array(self.ids[sample + k])) for k in range(n)]
+        first = np.empty(len(different), dtype=np.int64)
+        first[codes[::-1]] = np.arange(len(codes))[::-1]
+        parts = [self.words.take(pa.array(self.ids[starts[first] + k])) for k in range(n)]
         phrases = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if n > 1 else parts[0]
         size = len(different)
         return pa.record_batch([
             pa.array([self.lang] * size, pa.string()), pa.array(np.full(size, n, dtype=np.int32)), phrases.cast(pa.string()),
-            pa.array(slots[sample]), pa.array(np.bincount(codes, minlength=size).astype(np.int64)),
+            pa.array(slots[first]), pa.array(np.bincount(codes, minlength=size).astype(np.int64)),
         ], ["lang", "words", "phrase", "slot", "times"])
 
-    def active(self, ready: np.ndarray, step: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
+    def active(self, ready: np.ndarray, step: int, longest: int) -> Iterator[pa.RecordBatch]:
         """Counts of all phrases that are due at ``step``."""
-        total, keys = len(self.ids), self.hashes ^ self.seed
-        slots = (mix(keys) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-        if step < shards and total:
+        total = len(self.ids)
+        keys = self.hashes ^ self.seed
+        slots = _slots(keys)
+        if step < SHARDS and total:
             yield self.counts(np.arange(total), 1, slots)
-        since = ready[slots]
-        for n in range(2, min(longest, total) + 1):
-            size = total - n + 1
-            since = np.maximum(since[:size], since[1: size + 1])
-            due = (since <= step) & (since.astype(np.int16) + shards > step) & (self.piece[:size] == self.piece[n - 1:])
-            keys = keys[:size] * _STEP + self.hashes[n - 1:]
-            slots = (mix(keys) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-            starts = np.flatnonzero(due)
-            if len(starts):
-                yield self.counts(starts, n, slots)
-            since = ready[slots]
-
-
-def count_phrases(df: DataFrame, scratch: Scratch, threshold: int, longest: int) -> DataFrame:
-    """Exact counts (``lang``, ``words``, ``phrase``, ``times``) of all words and of all phrases that reach the threshold.
-
-    Some less frequent phrases are among them. ``df`` has the columns ``lang`` and ``text``.
+        starts, since = np.arange(total), ready[slots]
+        for n in range(2, longest + 1):
+            # Phrases whose two subphrases start next to each other and have both reached the threshold.
+            both = (np.diff(starts) == 1) & (since[:-1] < NOT_YET) & (since[1:] < NOT_YET)
+            if n == 2:
+                both &= np.diff(self.piece) == 0
+            left = np.flatnonzero(both)
+            if not len(left):
+                break
+            since = np.maximum(since[left], since[left + 1])
+            starts, keys = starts[left], keys[left]
+            keys = keys * _STEP + self.hashes[starts + n - 1]
+            slots = _slots(keys)
+            due = np.flatnonzero(since.astype(np.int16) + SHARDS > step)
+            if len(due):
+                yield self.counts(starts[due], n, slots[due])
+            since = np.maximum(since, ready[slots])
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (mix(keys) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+
+
+def _frequent(steps: list[DataFrame], threshold: int) -> DataFrame:
+    """Phrases that the given steps have counted ``threshold`` times or more.
+
+    As a phrase is counted in no more steps than there are shards, one of them alone
+    must hold its share of the threshold. Only the slots of such phrases are added up.
+    """
+    counts = steps[0]
+    for more in steps[1:]:
+        counts = counts.union(more)
+    likely = counts.filter(F.col("times") * SHARDS >= threshold).select("slot").distinct()
+    kept = counts.join(F.broadcast(likely), "slot", "left_semi")  # no more rows than there are slots
+    sums = kept.groupBy("lang", "words", "phrase", "slot").agg(F.sum("times").alias("times"))
+    return sums.filter(F.col("times") >= threshold)
+
+
+def count_phrases(df: DataFrame, scratch: Scratch, threshold: int, longest: int) -> tuple[DataFrame, DataFrame]:
+    """Exact counts of all frequent phrases and words, and how many words each language has.
+
+    The first result has the columns ``lang``, ``words``, ``phrase`` and ``times``, the
+    second ``lang`` and ``n``. ``df`` has the columns ``lang`` and ``text``.
     """
     spark = df.sparkSession
     shards = scratch.write(df.withColumn("shard", (F.monotonically_increasing_id() % SHARDS).cast("int")), "shards", by="shard")
@@ -106,30 +133,25 @@ def count_phrases(df: DataFrame, scratch: Scratch, threshold: int, longest: int)
             for batch, texts in text_slices(batches, "text"):
                 langs = batch.column("lang").to_pylist()
                 for lang in sorted(set(langs)):
-                    phrases = Phrases([t for t, own in zip(texts, langs) if own == lang], lang)
-                    yield from phrases.active(table.value, step, SHARDS, longest)
+                    yield from Phrases([t for t, own in zip(texts, langs) if own == lang], lang).active(table.value, step, longest)
 
         found = shards.filter(F.col("shard") == step % SHARDS).select("lang", "text").mapInArrow(
             count, "lang string, words int, phrase string, slot int, times long"
         )
-        key = ["lang", "words", "phrase", "slot"]
-        steps.append(scratch.write(found.groupBy(*key).agg(F.sum("times").alias("times")), f"step-{step}"))
+        steps.append(scratch.write(found.groupBy("lang", "words", "phrase", "slot").agg(F.sum("times").alias("times")), f"step-{step}"))
         table.unpersist()
-        recent = steps[-1]
-        for earlier in steps[-SHARDS:-1]:
-            recent = recent.union(earlier)
-        frequent = recent.filter(F.col("words") < longest).groupBy(*key).agg(F.sum("times").alias("times")).filter(F.col("times") >= threshold)
-        # At most as many rows as the table has slots.
-        slots = frequent.select("slot").distinct().toPandas()["slot"].to_numpy()
+        with freed_shuffles(spark):
+            # At most as many rows as the table has slots.
+            slots = _frequent(steps[-SHARDS:], threshold).filter(F.col("words") < longest).select("slot").distinct().toPandas()["slot"].to_numpy()
         slots = slots[ready[slots] == NOT_YET]
         step += 1
         if len(slots):
             ready, last_change = ready.copy(), step
             ready[slots] = step
-    counts = steps[0]
-    for later in steps[1:]:
-        counts = counts.union(later)
-    return counts.groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times"))
+    words = steps[0]
+    for more in steps[1:SHARDS]:
+        words = words.union(more)
+    return _frequent(steps, threshold).drop("slot"), words.filter("words = 1").groupBy("lang").agg(F.sum("times").alias("n"))
 
 
 def score_phrases(frequent: DataFrame, totals: DataFrame) -> DataFrame:
@@ -166,11 +188,7 @@ def collocations(
     ship_package(spark)
     scratch = Scratch(spark, "collocations")
     docs = df.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text")).filter("text <> ''")
-    counts = count_phrases(docs, scratch, threshold, longest)
-    totals = F.sum(F.when(F.col("words") == 1, F.col("times")))
-    counts = scratch.write(counts, "counts")
-    words = stored(counts.groupBy("lang").agg(totals.alias("n")))
-    frequent = stored(counts.filter(F.col("times") >= threshold))
+    frequent, words = (stored(found) for found in count_phrases(docs, scratch, threshold, longest))
     scratch.remove()
 
     # A phrase is never rarer than a longer one around it, so those of one more word decide.

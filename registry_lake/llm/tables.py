@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +17,26 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipped: set[str] = set()
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Jobs started inside delete their shuffle files as soon as they end."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the cluster's shared checkpoint folder.
 
     Later jobs read the stored rows, also after executors are lost. The shuffle
     files that led to them are freed at once.
     """
-    spark = df.sparkSession
-    shared_root(spark)
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    shared_root(df.sparkSession)
+    with freed_shuffles(df.sparkSession):
         return df.select("*").checkpoint()
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -60,7 +68,8 @@ class Scratch:
 
     def write(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
         writer = df.write if by is None else df.write.partitionBy(by)
-        writer.parquet(f"{self.root}/{name}")
+        with freed_shuffles(self.spark):
+            writer.parquet(f"{self.root}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
 
     def remove(self, name: str = "") -> None:
