@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from registry_lake.llm.tables import ship_package, stored
 
 GRID = 64
-LARGEST = 1 << 40  # in grid steps; sums of some million such entries fit into 64 bits
+LARGEST = 1 << 30  # in grid steps; sums of eight billion such entries fit into 64 bits
 BLOCK_BYTES = 1 << 19
+PART_BYTES, PARTS = 32 << 20, 4096
 PRECISION = 1e-14
 
 
@@ -72,20 +73,18 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sum_over_rows(blocks: DataFrame, dims: int, part: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
-    """The sum of ``part(rows)`` over all blocks of rows; each task adds up its own first."""
+    """The sum of ``part(rows)`` over all blocks of rows; each task sends the sum of its own."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
+        total = 0
         for batch in batches:
             for block in batch.column(0):
-                value = part(np.frombuffer(block.as_buffer(), dtype=np.int64).reshape(-1, dims))
-                total = value if total is None else total + value
-        if total is not None:
-            yield pa.record_batch([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["i", "value"])
+                total = total + part(np.frombuffer(block.as_buffer(), dtype=np.int64).reshape(-1, dims))
+        if not isinstance(total, int):
+            yield pa.record_batch([pa.array([total])], ["total"])
 
-    added = "decimal(38,0)" if kind == "long" else kind
-    sums = blocks.mapInArrow(partial, f"i int, value {kind}").groupBy("i").agg(F.sum(F.col("value").cast(added)).alias("value"))
-    return np.array([r["value"] for r in sorted(sums.collect())])
+    # One short row a task, and never more than PARTS tasks.
+    return np.sum([r["total"] for r in blocks.mapInArrow(partial, f"total array<{kind}>").collect()], axis=0)
 
 
 def _centred(rows: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
@@ -136,10 +135,11 @@ def bidiagonalise(product: Callable[[np.ndarray], tuple[np.ndarray, float]], dim
     return qt @ right, sigma
 
 
-def _usual_length(df: DataFrame, vector: str) -> int | None:
+def _usual_length(df: DataFrame, vector: str) -> tuple[int, int]:
+    """The most frequent vector length, and how many vectors have it."""
     lengths = df.filter(_usable(vector)).groupBy(F.size(vector).alias("n")).count()
     most = lengths.orderBy(F.desc("count"), F.desc("n")).first()
-    return most["n"] if most else None
+    return (most["n"], most["count"]) if most else (0, 0)
 
 
 def fit_whitening(df: DataFrame, vector_col: str = "embedding", components: int = 16) -> Whitening:
@@ -147,14 +147,15 @@ def fit_whitening(df: DataFrame, vector_col: str = "embedding", components: int
 
     Rows without a vector, or with null, NaN or infinite entries, are left out, and so
     are vectors that don't have the usual length. Directions without variance give
-    no component, so there can be fewer than asked for. Entries over 2**34 count as 2**34.
+    no component, so there can be fewer than asked for. Entries over 2**24 count as 2**24.
     """
     ship_package(df.sparkSession)
-    dims = _usual_length(df, vector_col)
-    if dims is None:
+    dims, rows = _usual_length(df, vector_col)
+    if not rows:
         return Whitening()
     vectors = df.filter(_usable(vector_col) & (F.size(vector_col) == dims)).select(_on_grid(vector_col).alias("x")).distinct()
-    blocks = stored(vectors.mapInArrow(_blocks, "block binary"))
+    parts = min(PARTS, max(df.sparkSession.sparkContext.defaultParallelism, rows * dims * 8 // PART_BYTES))
+    blocks = stored(vectors.mapInArrow(_blocks, "block binary").coalesce(parts))
     counted = _sum_over_rows(blocks, dims, lambda rows: np.append(rows.sum(axis=0), len(rows)), "long")
     sums, n = np.array([int(s) for s in counted[:-1]], dtype=object), int(counted[-1])
     centred = lambda rows: _centred(rows, n, sums)
