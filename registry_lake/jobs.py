@@ -29,7 +29,7 @@ from registry_lake.plans import staging as S
 from registry_lake.plans.reach import approx_pharmacy_reach_by_state as _reach
 from registry_lake.session import new_run_dir
 from registry_lake.sources import landing as LD
-from registry_lake.sources.tables import read_feed, read_landing_files, read_load_history, read_raw
+from registry_lake.sources.tables import read_feed, read_landing_files, read_load_history, read_raw, table_path
 from registry_lake.sources.warehouse import Warehouse
 
 
@@ -401,7 +401,7 @@ def export_file_load(spark, data_dir, file_name: str | None = None):
     name, arrived = first_export(feed) if file_name is None else (
         file_name, feed.filter(F.col("file_name") == file_name).agg(F.min("arrived_at")).first()[0])
     wh = Warehouse(spark, new_run_dir(spark, "export-file-load")).initialize(
-        read_raw(spark, data_dir), read_load_history(spark, data_dir)
+        table_path(data_dir, "raw_entities"), read_load_history(spark, data_dir)
     )
     L.apply_load(wh, feed.filter(F.col("file_name") == name).select("pos", "doc"), arrived, name)
     return wh.current_raw()
@@ -424,7 +424,7 @@ def landing_file_probe(spark, data_dir):
 def landing_folder_load(spark, data_dir):
     """Load every landing file in modification order; bad files fail their load whole."""
     wh = Warehouse(spark, new_run_dir(spark, "landing-load")).initialize(
-        read_raw(spark, data_dir), read_load_history(spark, data_dir)
+        table_path(data_dir, "raw_entities"), read_load_history(spark, data_dir)
     )
     load_landing_files(wh, read_landing_files(spark, data_dir))
     return wh.current_raw()

@@ -15,14 +15,15 @@ def load_landing_files(wh: Warehouse, files: DataFrame) -> list[LoadResult]:
 
     Only the listing (path and time, one row per file) reaches the driver. Each
     load reads its own file's content (the path filter reaches the scan), splits
-    it into records and runs as its own distributed job, publishing the raw
-    table when it completes. A file already applied by an earlier run is
-    skipped, so a rerun after a stop goes on where it ended.
+    it into records and runs as its own distributed job, publishing its
+    changes when it completes. A file already applied by an earlier run is
+    skipped, so a rerun after a stop goes on where it ended. A file that was
+    replaced by a newer one under the same name is loaded again.
     """
     listing = files.select("path", "modification_time").orderBy("modification_time", "path").collect()
     results = []
     for row in listing:
-        if wh.was_applied(row["path"]):
+        if wh.was_applied(row["path"], row["modification_time"]):
             continue
         one = landing_records(files.filter(F.col("path") == row["path"]))
         results.append(apply_load(wh, one.select("pos", "doc"), row["modification_time"], row["path"]))

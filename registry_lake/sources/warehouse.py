@@ -3,15 +3,22 @@
 Layout under one root folder::
 
     staging/NAME  intermediate/NAME  marts/NAME  reports/NAME   model tables
-    raw/load_id=N                                             raw table after load N
-    raw/load_id=0                                             the raw table the warehouse started from
+    raw/load_id=N                                             rows that load N inserted or replaced
+    base/load_id=N                                            the whole raw table after load N, written now and then
+    keys/load_id=N                                            ids and document hashes of that table
     log/kind=audit                                            load audit rows (appended)
     log/kind=commit                                           one commit record per finished load
+    log/kind=base                                             where the whole table after a load lies
 
-Parquet has no transactions, so a load writes its raw table to a new folder,
-then appends its final audit row and its commit record in one write. Readers
-take as current the newest load committed as ``COMPLETED``, which publishes a
-load all at once; a stop before the commit leaves the previous table current.
+A load writes only its changes. The raw table is the newest base with the newest
+later version of each changed entity in place of its row there; a new base is
+written after every ``compact_after`` loads, so reading stays cheap. The first base
+is the table the warehouse starts from, which is used where it lies.
+
+Parquet has no transactions, so a load writes its changes to a new folder, then
+appends one record that is both its final audit row and its commit. Readers take
+only committed changes, which publishes a load all at once; a stop before the
+commit leaves the previous table current.
 """
 
 from __future__ import annotations
@@ -19,20 +26,26 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from registry_lake.sources.tables import AUDIT_SCHEMA, RAW_SCHEMA
+from registry_lake.sources.tables import AUDIT_SCHEMA, RAW_SCHEMA, spread
 
 LAYERS = ("staging", "intermediate", "marts", "reports")
 
 CANONICAL = "canonical_hash"
+CHANGES_SCHEMA = T.StructType([*RAW_SCHEMA, T.StructField(CANONICAL, T.StringType()), T.StructField("load_id", T.LongType())])
+KEYS_SCHEMA = T.StructType([
+    T.StructField("ce_id", T.LongType()), T.StructField(CANONICAL, T.StringType()), T.StructField("is_fixed", T.BooleanType()),
+])
 
-# One row per finished load: the commit record that makes its raw table current.
+# One row per finished load: the commit record that publishes its changes. A source
+# is known by its name and its time, so a new file under an old name is a new source.
 COMMIT_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()),
     T.StructField("source", T.StringType()),
+    T.StructField("source_time", T.TimestampNTZType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("status", T.StringType()),
     T.StructField("start_time", T.TimestampNTZType()),
@@ -45,6 +58,9 @@ COMMIT_SCHEMA = T.StructType([
 LOG_SCHEMA = T.StructType(list(COMMIT_SCHEMA) + [T.StructField("kind", T.StringType())])
 
 
+Source = tuple[str, dt.datetime]
+
+
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -52,19 +68,21 @@ def utc_now() -> dt.datetime:
 class Warehouse:
     """A warehouse rooted at one shared folder, written by one loader at a time.
 
-    The last load id, the current raw version and the applied sources are read
+    The last load id, the published loads and the applied sources are read
     from the folder once and then kept up to date as this object writes, so a
     load costs no extra scans of the audit log. A new object (after a restart)
     reads them again.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 32):
         self.spark = spark
         self.root = root
+        self.compact_after = compact_after
         self._max_id: int | None = None
-        self._current: int | None = None
-        self._applied: set[str] | None = None
-        self._open: dict[str, tuple[int, dt.datetime]] | None = None
+        self._base: tuple[int, str] | None = None
+        self._published: list[int] | None = None
+        self._applied: set[Source] | None = None
+        self._open: dict[Source, tuple[int, dt.datetime]] | None = None
         self.row_counts: dict[tuple[str, str], int] = {}
         self._schemas: dict[tuple[str, str], T.StructType] = {}
 
@@ -101,26 +119,38 @@ class Warehouse:
     def raw_path(self, load_id: int) -> str:
         return os.path.join(self.root, "raw", f"load_id={load_id}")
 
-    def initialize(self, raw: DataFrame, history: DataFrame) -> "Warehouse":
+    def initialize(self, raw: DataFrame | str, history: DataFrame) -> "Warehouse":
         """Start the warehouse from an existing raw table and audit log.
 
-        Stored versions carry one internal column besides the raw table's own:
-        ``canonical_hash``, the hash of each document's canonical JSON text. Stored
-        hashes may come from an older text form; with this column a load compares
-        documents without parsing the stored text again.
+        ``raw`` is the table's path, which is then read where it lies and never
+        written to, or a DataFrame, which is stored. Stored hashes may come from an
+        older text form, so the hash of each document's canonical JSON text is kept
+        beside its id. With it, loads compare documents without parsing them again.
         """
-        cols = [F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA]
-        canonical = F.sha2(F.to_json(F.try_parse_json("data")), 256).alias(CANONICAL)
-        raw.select(*cols, canonical).write.mode("overwrite").parquet(self.raw_path(0))
-        rows = history.select(
-            *[F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA],
-            F.lit(None).cast("string").alias("source"), F.lit(None).cast("bigint").alias("batch_id"),
-            F.lit("audit").alias("kind"),
-        )
-        self._write_log(rows, "overwrite")
-        self._max_id, self._current, self._applied, self._open = None, 0, set(), {}
+        path = raw
+        if isinstance(raw, DataFrame):
+            path = self._table_after("base", 0)
+            raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA]).write.mode("overwrite").parquet(path)
+        stored = spread(self.spark.read.schema(RAW_SCHEMA).parquet(path))
+        self._write_keys(0, stored.withColumn(CANONICAL, F.sha2(F.to_json(F.try_parse_json("data")), 256)))
+        none = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA}
+        known = [F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA]
+        rows = history.select(*known, none["source"], none["source_time"], none["batch_id"], F.lit("audit").alias("kind"))
+        self._write_log(rows.unionByName(self._base_record(0, path)), "overwrite")
+        self._max_id, self._base, self._published, self._applied, self._open = None, (0, path), [], set(), {}
         return self
 
+    def _table_after(self, kind: str, load_id: int) -> str:
+        return os.path.join(self.root, kind, f"load_id={load_id}")
+
+    def _write_keys(self, load_id: int, table: DataFrame) -> None:
+        keys = table.select("ce_id", CANONICAL, F.col("data_hash").isNull().alias("is_fixed"))
+        keys.write.mode("overwrite").parquet(self._table_after("keys", load_id))
+
+    def _base_record(self, load_id: int, path: str) -> DataFrame:
+        row = {"load_id": load_id, "source": path, "kind": "base"}
+        return self.spark.createDataFrame([tuple(row.get(f.name) for f in LOG_SCHEMA)], LOG_SCHEMA)
+
     def _write_log(self, rows: DataFrame, mode: str = "append") -> None:
         cols = [f.name for f in LOG_SCHEMA]
         rows.select(*cols).coalesce(1).write.mode(mode).partitionBy("kind").parquet(self.log_path)
@@ -135,17 +165,18 @@ class Warehouse:
     def applied(self) -> DataFrame:
         return self._log("commit").select(*[f.name for f in COMMIT_SCHEMA])
 
-    def open_load(self, source: str, start_time: dt.datetime) -> tuple[int, dt.datetime]:
-        """Load number and start time for ``source``: those of its interrupted load, or new ones."""
+    def open_load(self, source: str, source_time: dt.datetime, start_time: dt.datetime) -> tuple[int, dt.datetime]:
+        """Load number and start time for a source: those of its interrupted load, or new ones."""
         if self._open is None:
             started = self._log("audit").filter("status = 'IN_PROGRESS' and source is not null")
             started = started.join(self.applied().select("load_id"), "load_id", "left_anti")
             # one row per interrupted load
-            self._open = {r["source"]: (r["load_id"], r["start_time"]) for r in started.collect()}
-        if source in self._open:
-            return self._open.pop(source)
+            self._open = {(r["source"], r["source_time"]): (r["load_id"], r["start_time"]) for r in started.collect()}
+        if (source, source_time) in self._open:
+            return self._open.pop((source, source_time))
         load_id = self.next_load_id()
-        self._write_log(self.spark.createDataFrame([(load_id, source, None, "IN_PROGRESS", start_time, None, 0, None, "audit")], LOG_SCHEMA))
+        started = (load_id, source, source_time, None, "IN_PROGRESS", start_time, None, 0, None, "audit")
+        self._write_log(self.spark.createDataFrame([started], LOG_SCHEMA))
         self._max_id = load_id
         return load_id, start_time
 
@@ -155,37 +186,76 @@ class Warehouse:
             self._max_id = int(top or 0)
         return self._max_id + 1
 
-    def finish_load(self, load_id: int, source: str, batch_id: int | None, status: str,
-                    start_time: dt.datetime, end_time: dt.datetime, records: int,
-                    error_message: str | None) -> None:
-        """Append a load's one final record, which publishes its raw table and is its last audit row."""
-        commit = (load_id, source, batch_id, status, start_time, end_time, records, error_message, "commit")
+    def finish_load(self, load_id: int, source: str, source_time: dt.datetime, batch_id: int | None, status: str,
+                    start_time: dt.datetime, records: int, error_message: str | None) -> None:
+        """Append a load's one final record, which publishes its changes and is its last audit row."""
+        published = [*self._published_loads(), load_id] if status == "COMPLETED" else self._published_loads()
+        commit = (load_id, source, source_time, batch_id, status, start_time, utc_now(), records, error_message, "commit")
         self._write_log(self.spark.createDataFrame([commit], LOG_SCHEMA))
+        self._published = published
         if self._max_id is not None:
             self._max_id = max(self._max_id, load_id)
         if self._applied is not None:
-            self._applied.add(source)
-        if status == "COMPLETED" and self._current is not None:
-            self._current = max(self._current, load_id)
+            self._applied.add((source, source_time))
+        if len(self._published_changes()) >= self.compact_after:
+            self.compact()
 
-    def was_applied(self, source: str) -> bool:
+    def was_applied(self, source: str, source_time: dt.datetime) -> bool:
         if self._applied is None:
             # one row per finished load: bounded by the number of files ever loaded
-            self._applied = {r[0] for r in self.applied().select("source").distinct().collect()}
-        return source in self._applied
+            self._applied = {(r[0], r[1]) for r in self.applied().select("source", "source_time").collect()}
+        return (source, source_time) in self._applied
+
+    def _published_loads(self) -> list[int]:
+        if self._published is None:
+            done = self.applied().filter(F.col("status") == "COMPLETED").select("load_id").collect()  # one row per load
+            self._published = sorted(r[0] for r in done)
+        return self._published
 
     def current_load_id(self) -> int:
-        """The newest load whose raw table was published, or 0 for the starting table."""
-        if self._current is None:
-            done = self.applied().filter(F.col("status") == "COMPLETED").agg(F.max("load_id")).first()[0]
-            self._current = int(done or 0)
-        return self._current
+        """The newest load whose changes were published, or 0 if there is none."""
+        return max(self._published_loads(), default=0)
 
-    def current_raw(self) -> DataFrame:
-        """The published raw table (its five columns)."""
-        return self.current_versioned().select(*[f.name for f in RAW_SCHEMA])
+    def _newest_base(self) -> tuple[int, str]:
+        if self._base is None:
+            row = self._log("base").orderBy(F.desc("load_id")).first()
+            self._base = (row["load_id"], row["source"])
+        return self._base
+
+    def _published_changes(self) -> list[int]:
+        """Loads whose changes the newest base doesn't hold yet."""
+        return [n for n in self._published_loads() if n > self._newest_base()[0]]
+
+    def _with_changes(self, base: DataFrame, columns: list[Column]) -> DataFrame:
+        """``base`` with the newest published version of each entity changed since.
 
-    def current_versioned(self) -> DataFrame:
-        """The published raw table with its ``canonical_hash`` column."""
-        schema = T.StructType(list(RAW_SCHEMA) + [T.StructField(CANONICAL, T.StringType())])
-        return self.spark.read.schema(schema).parquet(self.raw_path(self.current_load_id()))
+        The changes are few, so only they are grouped; the base is filtered by their ids.
+        """
+        loads = self._published_changes()
+        if not loads:
+            return base
+        reader = self.spark.read.schema(CHANGES_SCHEMA).option("basePath", os.path.join(self.root, "raw"))
+        changes = reader.parquet(*[self.raw_path(n) for n in loads]).select("load_id", *columns)
+        if len(loads) > 1:
+            newest = F.max_by(F.struct(*base.columns), "load_id").alias("_")
+            changes = changes.groupBy(F.col("ce_id").alias("_id")).agg(newest).select("_.*")
+        return base.join(changes.select("ce_id"), "ce_id", "left_anti").select(*base.columns).union(changes.select(*base.columns))
+
+    def current_raw(self) -> DataFrame:
+        """The published raw table."""
+        base = self.spark.read.schema(RAW_SCHEMA).parquet(self._newest_base()[1])
+        return self._with_changes(base, [F.col(f.name) for f in RAW_SCHEMA])
+
+    def current_keys(self) -> DataFrame:
+        """Per entity the hash of its current document, and whether it must stay as it is (``is_fixed``)."""
+        base = self.spark.read.schema(KEYS_SCHEMA).parquet(self._table_after("keys", self._newest_base()[0]))
+        return self._with_changes(base, [F.col("ce_id"), F.col(CANONICAL), F.col("data_hash").isNull().alias("is_fixed")])
+
+    def compact(self) -> None:
+        """Write the whole raw table as the new base. The changes stay, as the record of what each load did."""
+        load_id = self.current_load_id()
+        path = self._table_after("base", load_id)
+        self.current_raw().write.mode("overwrite").parquet(path)
+        self.current_keys().write.mode("overwrite").parquet(self._table_after("keys", load_id))
+        self._write_log(self._base_record(load_id, path))
+        self._base = (load_id, path)

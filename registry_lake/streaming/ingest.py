@@ -1,27 +1,31 @@
 """Structured Streaming over export drops: incremental loads and a quarantine of bad records.
 
-A drop folder receives feed extracts (the feed's columns: ``file_name``,
-``export_date``, ``arrived_at``, ``pos``, ``doc``) as Parquet files. The file
-source takes them in modification order, one file per micro-batch.
-
-* :func:`ingest_stream` applies each export file as one audited load
-  (:func:`registry_lake.plans.loads.apply_load`). A replayed micro-batch finds
-  its files already committed and skips them, so no file is applied or counted
-  twice across stops and restarts. The stream's checkpoint remembers which
-  drops were read.
-* :func:`quarantine_stream` appends every record that cannot load to a Parquet
-  table through the exactly-once file sink, deduplicated on (file, position) in
-  streaming state that holds only the bad records' keys.
+An export is dropped as any number of Parquet part files with the feed's columns
+(``file_name``, ``export_date``, ``arrived_at``, ``pos``, ``doc``). When all parts are
+there, a notice follows: one row with the export's name, arrival time, folder and
+number of rows. :func:`publish_export` writes both.
+
+* :func:`ingest_stream` streams the notices, not the records. Each export then is one
+  audited load (:func:`registry_lake.plans.loads.apply_load`) that reads its parts in
+  parallel like any table. An export without a notice, or with rows missing, is never
+  loaded in part. A replayed micro-batch finds its exports committed and skips them,
+  so none is applied or counted twice across stops and restarts.
+* :func:`quarantine_stream` streams the parts and appends every record that cannot load
+  to a Parquet table through the exactly-once file sink, deduplicated on (file, position)
+  in streaming state that holds only the bad records' keys.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from registry_lake.plans.feed import classify_records
 from registry_lake.plans.loads import LoadResult, apply_load
@@ -30,34 +34,56 @@ from registry_lake.plans.staging import parse_raw
 from registry_lake.sources.tables import FEED_SCHEMA
 from registry_lake.sources.warehouse import Warehouse
 
+NOTICE_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("arrived_at", T.TimestampNTZType()),
+    T.StructField("parts", T.StringType()),
+    T.StructField("rows", T.LongType()),
+])
 
-def read_drops(spark: SparkSession, drops_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "36500d")
-        .parquet(drops_dir)
-    )
+
+class IncompleteExport(Exception):
+    """An export whose notice announces more or fewer rows than its parts hold."""
+
+
+def publish_export(records: DataFrame, drops_dir: str, file_name: str, arrived_at: dt.datetime) -> None:
+    """Drop one export: its rows in as many parts as ``records`` has partitions, then the notice."""
+    name = f"{file_name}-{uuid.uuid4().hex[:8]}"
+    parts = os.path.join("exports", name)
+    written = Observation(name)
+    rows = records.select(*[f.name for f in FEED_SCHEMA]).observe(written, F.count(F.lit(1)).alias("rows"))
+    rows.write.parquet(os.path.join(drops_dir, parts))
+    notice = records.sparkSession.createDataFrame([(file_name, arrived_at, parts, written.get["rows"])], NOTICE_SCHEMA)
+    notice.coalesce(1).write.parquet(os.path.join(drops_dir, "notices", name))
 
 
-def apply_batch(
+def _read_stream(spark: SparkSession, schema: T.StructType, folder: str) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+    return reader.parquet(folder)
+
+
+def apply_notices(
     wh: Warehouse,
-    batch: DataFrame,
+    notices: DataFrame,
     batch_id: int,
+    drops_dir: str,
     on_load: Callable[[Warehouse, LoadResult], None] | None = None,
 ) -> list[LoadResult]:
-    """Apply the export files of one micro-batch in arrival order, skipping committed ones."""
-    files = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")) \
-        .orderBy("arrived_at", "file_name").collect()  # one row per file in the batch
+    """Apply the announced exports in arrival order, one load each, skipping committed ones."""
     results = []
-    for f in files:
-        if wh.was_applied(f["file_name"]):
-            last = wh.applied().filter((F.col("source") == f["file_name"]) & (F.col("load_id") == wh.current_load_id())).first()
-            if on_load is not None and last is not None:
+    for notice in sorted(notices.collect(), key=lambda n: (n["arrived_at"], n["file_name"])):  # one row per export
+        name, arrived = notice["file_name"], notice["arrived_at"]
+        if wh.was_applied(name, arrived):
+            same = (F.col("source") == name) & (F.col("source_time") == F.lit(arrived)) & (F.col("load_id") == wh.current_load_id())
+            last = wh.applied().filter(same).first() if on_load is not None else None
+            if last is not None:
                 on_load(wh, LoadResult(last["load_id"], last["source"], last["status"], last["records_processed"]))
             continue
-        recs = batch.filter(F.col("file_name") == f["file_name"]).select("pos", "doc")
-        res = apply_load(wh, recs, f["arrived_at"], f["file_name"], batch_id)
+        records = wh.spark.read.schema(FEED_SCHEMA).parquet(os.path.join(drops_dir, notice["parts"]))
+        found = records.count()
+        if found != notice["rows"]:
+            raise IncompleteExport(f"{name}: {found} of {notice['rows']} rows are there")
+        res = apply_load(wh, records.select("pos", "doc"), arrived, name, batch_id)
         results.append(res)
         if on_load is not None and res.status == "COMPLETED":
             on_load(wh, res)
@@ -72,9 +98,9 @@ def ingest_stream(
     on_load: Callable[[Warehouse, LoadResult], None] | None = None,
     every: str | None = None,
 ) -> StreamingQuery | None:
-    """Apply export drops, one load per file.
+    """Apply dropped exports, one load per export.
 
-    By default every drop now present is applied and the call returns when they
+    By default every export announced so far is applied and the call returns when they
     are done. With ``every`` (for example ``"5 minutes"``) the stream keeps
     running on that processing-time trigger and the running query is returned.
     After a stop, an interrupted load resumes under its number, and ``on_load`` runs
@@ -82,8 +108,8 @@ def ingest_stream(
     """
     ck = checkpoint_dir or os.path.join(wh.root, "_checkpoints", "ingest")
     writer = (
-        read_drops(spark, drops_dir).writeStream
-        .foreachBatch(lambda df, bid: apply_batch(wh, df, bid, on_load))
+        _read_stream(spark, NOTICE_SCHEMA, os.path.join(drops_dir, "notices")).writeStream
+        .foreachBatch(lambda df, bid: apply_notices(wh, df, bid, drops_dir, on_load))
         .option("checkpointLocation", ck)
     )
     if every is not None:
@@ -110,7 +136,7 @@ def latest_report(wh: Warehouse) -> DataFrame:
 
 def quarantine_stream(spark: SparkSession, drops_dir: str, out_dir: str, checkpoint_dir: str) -> None:
     """Append records that cannot load (file, position, export date, reason, text) to ``out_dir``."""
-    bad = classify_records(read_drops(spark, drops_dir)).filter(F.col("reason").isNotNull())
+    bad = classify_records(_read_stream(spark, FEED_SCHEMA, os.path.join(drops_dir, "exports"))).filter(F.col("reason").isNotNull())
     rows = bad.select("file_name", "pos", "export_date", "reason", "doc").dropDuplicates(["file_name", "pos"])
     q = (
         rows.writeStream.format("parquet")

@@ -1,5 +1,6 @@
 """Loads: the one-pass replay and the audited file-by-file loads against a Python simulation."""
 
+import datetime as dt
 import json
 
 import pytest
@@ -11,6 +12,8 @@ from registry_lake.sources.tables import read_feed, read_load_history, read_raw
 from registry_lake.sources.warehouse import Warehouse
 from simulate import canon, file_order, replay, table
 
+TIME = dt.datetime(2025, 3, 10, 6)
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def d(request, data_root):
@@ -109,14 +112,58 @@ def test_interrupted_load_resumes(spark, tmp_path, monkeypatch):
     good = spark.createDataFrame([(0, '{"ceId": 1, "id340B": "A"}')], "pos bigint, doc string")
     wh = Warehouse(spark, str(tmp_path)).initialize(raw, history)
     with monkeypatch.context() as m:
-        m.setattr(L, "upsert", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("job cancelled")))
+        m.setattr(L, "changed_records", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("job cancelled")))
         with pytest.raises(RuntimeError):
-            L.apply_load(wh, good, L.utc_now(), source)
+            L.apply_load(wh, good, TIME, source)
     again = Warehouse(spark, str(tmp_path))
-    assert not again.was_applied(source)
-    assert L.apply_load(again, good, L.utc_now(), source).status == "COMPLETED"
+    assert not again.was_applied(source, TIME)
+    assert L.apply_load(again, good, TIME, source).status == "COMPLETED"
     assert sorted((r.load_id, r.status) for r in again.audit().collect()) == [(1, "COMPLETED"), (1, "IN_PROGRESS")]
     assert again.current_raw().count() == 1
 
     bad = L.apply_load(again, spark.createDataFrame([(3, "{")], "pos bigint, doc string"), L.utc_now(), source + "2")
     assert bad.status == "ERROR" and bad.error_message.startswith(f"{source}2: record at position 3 is ")
+
+
+def warehouse(spark, root, docs, **options):
+    # Made-up stored entities: (ce_id, document, stored hash).
+    rows = [(TIME, i, "old", doc, h) for i, doc, h in docs]
+    raw = spark.createDataFrame(rows, "_loaded_at timestamp_ntz, ce_id bigint, id_340b string, data string, data_hash string")
+    history = spark.createDataFrame([], "load_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, records_processed bigint, status string, error_message string")
+    raw.write.parquet(f"{root}/stored")
+    return Warehouse(spark, f"{root}/warehouse", **options).initialize(f"{root}/stored", history)
+
+
+def test_load_writes_only_changes(spark, tmp_path):
+    stored = [(i, f'{{"ceId": {i}, "n": 1}}', "h" if i else None) for i in range(50)]
+    wh = warehouse(spark, tmp_path, stored)
+    assert not (tmp_path / "warehouse/base").exists()
+    docs = {**{i: f'{{"n":1, "ceId":{i}}}' for i in range(40)}, 0: '{"ceId": 0, "n": 2}', 7: '{"ceId": 7, "n": 2}', 99: '{"ceId": 99}'}
+    records = spark.createDataFrame(list(enumerate(docs.values())), "pos int, doc string")
+    assert L.apply_load(wh, records, TIME + dt.timedelta(1), "a").records_processed == 41
+    assert sorted(r.ce_id for r in spark.read.parquet(wh.raw_path(1)).collect()) == [7, 99]
+    want = {i: doc for i, doc, _ in stored} | {7: docs[7], 99: docs[99]}
+    assert {r.ce_id: r.data for r in Warehouse(spark, wh.root).current_raw().collect()} == want
+
+
+def test_compaction_keeps_the_newest_rows(spark, tmp_path):
+    wh = warehouse(spark, tmp_path, [(1, '{"ceId": 1, "n": 0}', "h"), (2, '{"ceId": 2}', "h")], compact_after=3)
+    for n in range(1, 6):
+        records = spark.createDataFrame([(0, f'{{"ceId": 1, "n": {n}}}'), (1, f'{{"ceId": {10 + n}}}')], "pos int, doc string")
+        L.apply_load(wh, records, TIME + dt.timedelta(n), f"file-{n}")
+        for at in (wh, Warehouse(spark, wh.root)):
+            got = {r.ce_id: r.data for r in at.current_raw().collect()}
+            assert got == {1: f'{{"ceId": 1, "n": {n}}}', 2: '{"ceId": 2}', **{10 + k: f'{{"ceId": {10 + k}}}' for k in range(1, n + 1)}}
+            assert at.current_keys().count() == len(got)
+    assert [p.name for p in (tmp_path / "warehouse/base").iterdir()] == ["load_id=3"]
+
+
+def test_new_landing_file_under_an_old_name_loads(spark, tmp_path):
+    from registry_lake.plans.landing_load import load_landing_files
+
+    wh = warehouse(spark, tmp_path, [])
+    schema = "path string, modification_time timestamp_ntz, length bigint, content binary"
+    for day in (0, 1, 1):
+        content = bytearray(f'{{"coveredEntities": [{{"ceId": {day}}}]}}'.encode())
+        load_landing_files(wh, spark.createDataFrame([("/in/export.json", TIME + dt.timedelta(day), len(content), content)], schema))
+    assert sorted(r.ce_id for r in wh.current_raw().collect()) == [0, 1] and wh.applied().count() == 2
