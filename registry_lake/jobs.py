@@ -147,6 +147,12 @@ def shared_contacts(spark, data_dir):
     return N.shared_contacts(M.dim_contacts(_docs(spark, data_dir)))
 
 
+def provider_networks(spark, data_dir):
+    """Every entity with the network it belongs to through shared contact people."""
+    docs = _docs(spark, data_dir)
+    return N.provider_networks(docs, S.stg_contacts(docs))
+
+
 # -- layer builds -------------------------------------------------------------
 
 def _build(spark: SparkSession, data_dir: str, upto: str, keep: tuple[str, ...]) -> DataFrame:

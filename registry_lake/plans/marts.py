@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.columns import (
@@ -76,6 +76,11 @@ def dim_entities(parsed: DataFrame, run_ts: str = RUN_TS) -> DataFrame:
     return stamp_current(out, run_ts)
 
 
+def contact_key() -> Column:
+    """The person behind a staged contact: equal for one normalised name and phone number."""
+    return surrogate_key(normalize_text("contact_name"), strip_first_non_digit("phone_number"))
+
+
 def dim_contacts(parsed: DataFrame, run_ts: str = RUN_TS) -> DataFrame:
     return dim_contacts_from_contacts(stg_contacts(parsed, run_ts), run_ts)
 
@@ -86,10 +91,7 @@ def dim_contacts_from_contacts(contacts: DataFrame, run_ts: str = RUN_TS) -> Dat
     A version is a distinct spelling of the person's details at one load time.
     Role and entity figures cover all of a person's rows, not one version.
     """
-    c = contacts.withColumn(
-        "contact_key",
-        surrogate_key(normalize_text("contact_name"), strip_first_non_digit("phone_number")),
-    )
+    c = contacts.withColumn("contact_key", contact_key())
     detail = ["contact_name", "contact_title", "phone_number", "phone_extension"]
     versions = c.select("contact_key", *detail, "_loaded_at", "dbt_loaded_at").distinct()
     versions = number_versions(

@@ -1,4 +1,4 @@
-"""Network views of the registry: chain pharmacies and people shared across entities."""
+"""Network views of the registry: chain pharmacies, and entities linked by the people they share."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.columns import rounded_ratio
+from registry_lake.operators.graph import connected_components
 from registry_lake.operators.relational import with_totals
+from registry_lake.plans.marts import contact_key
 
 
 def pharmacy_chain_reach(pharmacies: DataFrame) -> DataFrame:
@@ -39,3 +41,27 @@ def shared_contacts(dim_contacts: DataFrame) -> DataFrame:
         "contact_key", "contact_name", "contact_title", "phone_number", "roles", "entity_count", "entity_ids",
         "entity_340b_ids",
     ).orderBy(F.col("entity_count").desc(), F.col("contact_key").asc())
+
+
+def provider_networks(entities: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Per entity its network: all entities it is linked to by shared contact people, however indirectly.
+
+    ``network_id`` is the network's lowest ``ce_id``; ``network_entities`` and
+    ``network_people`` count its entities and the different people among their staged
+    contacts. Each person links their entities to the first one only, so somebody who
+    serves very many entities makes one link an entity, not one a pair.
+    """
+    serves = contacts.select("ce_id", contact_key().alias("contact_key")).distinct()
+    people = serves.groupBy("contact_key").agg(F.min("ce_id").alias("first"))
+    links = serves.join(people, "contact_key").filter("ce_id <> first").select("ce_id", "first")
+    networks = connected_components(links, "ce_id", "first").toDF("ce_id", "network_id")
+
+    def placed(df: DataFrame) -> DataFrame:
+        return df.join(networks, "ce_id", "left").withColumn("network_id", F.coalesce("network_id", "ce_id"))
+
+    members = placed(entities.select("ce_id").distinct())
+    sizes = members.groupBy("network_id").agg(F.count(F.lit(1)).alias("network_entities"))
+    known = placed(people.select(F.col("first").alias("ce_id"))).groupBy("network_id").agg(F.count(F.lit(1)).alias("network_people"))
+    return members.join(sizes, "network_id").join(known, "network_id", "left").select(
+        "ce_id", "network_id", "network_entities", F.coalesce("network_people", F.lit(0)).cast("bigint").alias("network_people")
+    )
