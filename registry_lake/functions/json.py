@@ -3,10 +3,17 @@
 Documents are parsed once into a variant; fields are then read by path. A
 missing path, a JSON null or a path through a non-object gives NULL, as text
 lookups in the registry's SQL do.
+
+A variant keeps only numbers that fit its own types: ``1.0`` becomes 1, ``1e3`` becomes
+1000.0, and long numbers lose digits. Numbers with a fraction, an exponent or 19 digits and
+more are therefore marked before parsing and kept as text, exactly as written. The
+readers here take the mark off again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +30,41 @@ STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _STRUCTURE = "{}[]:,\""
 
 
+#: Starts a string that stands for a number. JSON text can hold this character only as an escape.
+NUMBER_MARK = "\u0001"
+_ESCAPED_MARK = "\\u0001"
+_EXACT_NUMBER = r"-?(?:[0-9]{19,}|[0-9]+(?=[.eE]))(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+#: Finds every text with such a number outside its strings, and some others.
+_MAY_HOLD_ONE = r'(?:^|"\s*:|[\[,])\s*-?(?:[0-9]++[.eE]|[0-9]{19})'
+
+
+def _rewritten(text: Column, pattern: str, match: Callable[[Column], Column], gap: Callable[[Column], Column]) -> Column:
+    """``text`` with each match of ``pattern`` and each stretch between two of them replaced."""
+    gaps = F.transform(F.split(text, pattern, -1), gap)
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), match)
+    return F.array_join(F.zip_with(gaps, found, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
+def mark_numbers(text: Column) -> Column:
+    """JSON text in which numbers that a variant would change are marked strings."""
+    marked = _rewritten(text, STRING_LITERAL, lambda s: s, lambda s: F.regexp_replace(s, _EXACT_NUMBER, f'"\\{_ESCAPED_MARK}$0"'))
+    return F.when(text.rlike(_MAY_HOLD_ONE), marked).otherwise(text)
+
+
+def unmark_numbers(json: Column) -> Column:
+    """JSON text with marked strings turned back into the numbers they stand for."""
+    plain = F.regexp_replace(json, rf'"\\u0001([^"]*)"', "$1")
+    return F.when(json.contains(_ESCAPED_MARK), plain).otherwise(json)
+
+
 def parse_document(text: Column | str) -> Column:
     """Strict parse: malformed text fails the job."""
-    return F.parse_json(col_of(text))
+    return F.parse_json(mark_numbers(col_of(text)))
 
 
 def try_parse_document(text: Column | str) -> Column:
     """Lenient parse: malformed text gives NULL."""
-    return F.try_parse_json(col_of(text))
+    return F.try_parse_json(mark_numbers(col_of(text)))
 
 
 def _signature(text: Column) -> Column:
@@ -56,7 +90,7 @@ def is_single_value(text: Column | str, parsed: Column) -> Column:
     re-serialisation; anything after the first value changes at least one.
     """
     t = col_of(text)
-    return parsed.isNotNull() & (_signature(t) == _signature(F.to_json(parsed)))
+    return parsed.isNotNull() & (_signature(mark_numbers(t)) == _signature(F.to_json(parsed)))
 
 
 def json_object_check(text: Column | str, parsed: Column, canon: Column) -> Column:
@@ -81,7 +115,7 @@ def is_json_object(text: Column | str, parsed: Column) -> Column:
 
 def text_at(v: Column, path: str) -> Column:
     """Value at ``path`` as text: strings unchanged, numbers and booleans as written."""
-    return F.try_variant_get(v, path, "string")
+    return F.ltrim(F.try_variant_get(v, path, "string"), F.lit(NUMBER_MARK))
 
 
 def bool_at(v: Column, path: str) -> Column:
@@ -98,8 +132,8 @@ def timestamp_at(v: Column, path: str) -> Column:
 
 
 def bigint_at(v: Column, path: str) -> Column:
-    """Number at ``path`` as a bigint; NULL if absent, null or not a number."""
-    return F.try_variant_get(v, path, "bigint")
+    """Number at ``path`` as a bigint, without its fraction; NULL if absent, null or not a number."""
+    return F.coalesce(F.try_variant_get(v, path, "bigint"), text_at(v, path).try_cast("decimal(38,6)").try_cast("bigint"))
 
 
 def value_at(v: Column, path: str) -> Column:
@@ -124,7 +158,7 @@ def json_type(v: Column) -> Column:
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(s.startswith("OBJECT"), "object")
         .when(s.startswith("ARRAY"), "array")
-        .when(s == "STRING", "string")
+        .when((s == "STRING") & ~F.try_variant_get(v, "$", "string").startswith(NUMBER_MARK), "string")
         .when(s == "BOOLEAN", "boolean")
         .when(s == "VOID", "null")
         .otherwise("number")
@@ -139,14 +173,35 @@ def flatten(df: DataFrame, v: str, spec: dict[str, tuple[str, str]], keep: list[
     ``bigint`` or ``variant``. Text that cannot be read as its type fails the job.
     """
     readers = {"string": text_at, "boolean": bool_at, "timestamp": timestamp_at,
-               "bigint": lambda c, p: F.variant_get(c, p, "bigint"), "variant": value_at}
+               "bigint": bigint_at, "variant": value_at}
     cols = [readers[t](F.col(v), path).alias(name) for name, (path, t) in spec.items()]
     return df.select(*(keep or []), *cols)
 
 
+def _number_value(marked: Column) -> Column:
+    """One text for all spellings of a marked number: its digits without outer zeros, and a power of ten.
+
+    A number with a fraction or exponent stays apart from a whole one, as ``1.0`` and ``1``
+    have different types.
+    """
+    number = F.regexp_replace(marked, r'^"\\u0001|"$', "")
+    fraction = F.regexp_extract(number, r"\.([0-9]+)", 1)
+    digits = F.ltrim(F.concat(F.regexp_extract(number, "^-?([0-9]+)", 1), fraction), F.lit("0"))
+    short = F.rtrim(digits, F.lit("0"))
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE]\+?(-?[0-9]+)", 1).try_cast("decimal(38,0)"), F.lit(0))
+    power = exponent - F.length(fraction) + F.length(digits) - F.length(short)
+    sign = F.when(number.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    value = F.when(short == "", F.lit("0")).otherwise(F.concat(sign, short, F.lit("e"), power.cast("string")))
+    return F.concat(F.lit(f'"{_ESCAPED_MARK}'), F.when(number.rlike("[.eE]"), F.lit("f")).otherwise(F.lit("i")), value, F.lit('"'))
+
+
 def canonical_json(v: Column) -> Column:
-    """Compact JSON with object keys sorted; equal JSON values give equal text."""
-    return F.to_json(v)
+    """Compact JSON with object keys sorted; equal JSON values, and only they, give equal text.
+
+    The text is for comparing: marked numbers stay marked, in one spelling each.
+    """
+    json = F.to_json(v)
+    return F.when(json.contains(_ESCAPED_MARK), _rewritten(json, r'"\\u0001[^"]*"', _number_value, lambda s: s)).otherwise(json)
 
 
 def content_hash(v: Column) -> Column:

@@ -4,20 +4,21 @@ Documents are parsed into variants and expanded one nesting level per step:
 an object becomes one row per key (the path gains the key), an array one row
 per element (the path is unchanged), and a leaf passes through. The number of
 steps is the deepest nesting in the input, measured exactly by one aggregate
-over the bracket structure of the text. The per-path aggregation is combined
-in each map task, and the three lowest samples per path are cut before the
-shuffle by Spark's window group limit, so no path's values gather in one task.
+over the bracket structure of the text. Each task then reduces its leaves to one
+count per path and type and the lowest few values per path, and only these are
+shuffled, however many different values a path has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake.functions.json import STRING_LITERAL, is_json_object, try_parse_document
+from registry_lake.functions.json import NUMBER_MARK, STRING_LITERAL, is_json_object, text_at, try_parse_document
 from registry_lake.operators.relational import computed_once
-from registry_lake.session import shared_root
-
 
 
 def _max_nesting(marks: Column, opening: tuple[str, ...]) -> Column:
@@ -54,8 +55,10 @@ def document_depth(text: Column, v: Column) -> Column:
 def leaf_type(v: Column) -> Column:
     """Python-style type name of a leaf: str, int, float, bool or NoneType."""
     s = F.schema_of_variant(v)
+    text = F.try_variant_get(v, "$", "string")
     return (
-        F.when(s == "STRING", "str")
+        F.when((s == "STRING") & text.startswith(NUMBER_MARK), F.when(text.rlike("[.eE]"), "float").otherwise("int"))
+        .when(s == "STRING", "str")
         .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "int")
         .when(s.startswith("DECIMAL") & s.endswith(",0)"), "int")
         .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), "float")
@@ -66,8 +69,8 @@ def leaf_type(v: Column) -> Column:
 
 
 def leaf_text(v: Column, kind: Column) -> Column:
-    """Sample text of a leaf: strings unchanged, numbers as text, booleans True/False."""
-    txt = F.try_variant_get(v, "$", "string")
+    """Sample text of a leaf: strings unchanged, numbers as written, booleans True/False."""
+    txt = text_at(v, "$")
     return (
         F.when(kind == "NoneType", F.lit(None).cast("string"))
         .when(kind == "bool", F.when(txt == "true", "True").otherwise("False"))
@@ -93,11 +96,33 @@ def leaves(docs: DataFrame, depth: int, v: str = "v") -> DataFrame:
     return nodes
 
 
+def path_summaries(leaf_rows: DataFrame, max_samples: int) -> DataFrame:
+    """What each task knows of its leaves (``path``, ``type``, ``sample``).
+
+    The result has two kinds of row: ``path, type, n`` with a count, and
+    ``path, sample`` with one of the task's lowest different values at that path.
+    """
+
+    def summarise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.DataFrame({"path": [], "type": [], "n": []})
+        lowest = pd.DataFrame({"path": [], "sample": []})
+        for frame in frames:
+            new = frame.groupby(["path", "type"], as_index=False).size().rename(columns={"size": "n"})
+            counts = pd.concat([counts, new]).groupby(["path", "type"], as_index=False)["n"].sum()
+            values = frame.loc[frame["sample"].notna(), ["path", "sample"]]
+            values = pd.concat([lowest, values.drop_duplicates()]).drop_duplicates()
+            lowest = values.sort_values(["path", "sample"]).groupby("path").head(max_samples)
+        strings = dict.fromkeys(["path", "type", "sample"], object)
+        yield counts.assign(sample=None).astype(strings)
+        yield lowest.assign(type=None, n=0).astype(strings)
+
+    return leaf_rows.mapInPandas(summarise, "path string, type string, n long, sample string")
+
+
 def profile_documents(texts: DataFrame, text: str = "doc", max_samples: int = 3) -> DataFrame:
     """Profile JSON object texts: ``path, types, occurrences, samples`` per leaf path.
 
-    Runs two jobs while building the plan: one for the nesting depth and one that
-    writes the per-value counts to the session's checkpoint folder.
+    Runs one job while building the plan, for the nesting depth.
     """
     parsed = texts.select(F.col(text).alias("_t"), try_parse_document(text).alias("v"))
     parsed = computed_once(parsed.withColumn("_ok", is_json_object(F.col("_t"), F.col("v"))))
@@ -106,21 +131,11 @@ def profile_documents(texts: DataFrame, text: str = "doc", max_samples: int = 3)
     lv = leaves(parsed.select("v"), int(depth)).filter(F.col("path").isNotNull())
     lv = lv.withColumn("type", leaf_type(F.col("v")))
     lv = lv.select("path", "type", leaf_text(F.col("v"), F.col("type")).alias("sample"))
-    # One aggregation feeds both outputs; it is checkpointed to the shared
-    # checkpoint folder so the leaves are expanded once.
-    shared_root(texts.sparkSession)
-    g = lv.groupBy("path", "type", "sample").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    stats = g.groupBy("path").agg(
+    samples = F.array_sort(F.collect_set("sample"))  # at most max_samples values a task
+    return path_summaries(lv, max_samples).groupBy("path").agg(
         F.array_sort(F.collect_set("type")).alias("types"),
         F.sum("n").alias("occurrences"),
-    )
-    distinct_samples = g.filter(F.col("sample").isNotNull()).select("path", "sample").distinct()
-    w = Window.partitionBy("path").orderBy("sample")
-    lowest = distinct_samples.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_samples)
-    samples = lowest.groupBy("path").agg(F.array_sort(F.collect_list("sample")).alias("samples"))
-    return stats.join(samples, "path", "left").select(
-        "path", "types", "occurrences",
-        F.coalesce("samples", F.array().cast("array<string>")).alias("samples"),
+        F.slice(samples, 1, max_samples).alias("samples"),
     )
 
 

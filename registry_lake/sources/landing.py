@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_lake.functions.json import bigint_at, is_json_object
+from registry_lake.functions.json import bigint_at, is_json_object, mark_numbers, try_parse_document, unmark_numbers
 from registry_lake.operators.relational import computed_once
 
 ARRAY_KEY = "coveredEntities"
@@ -57,7 +57,7 @@ def envelope(files: DataFrame) -> DataFrame:
     """Each file with its decoded text and its record array (NULL if not an export)."""
     df = files.select("path", "modification_time", decoded_text(F.col("content")).alias("_text"))
     text = F.col("_text")
-    records = F.from_json(text, f"{ARRAY_KEY} array<variant>, _bad string", _STRICT)[ARRAY_KEY]
+    records = F.from_json(mark_numbers(text), f"{ARRAY_KEY} array<variant>, _bad string", _STRICT)[ARRAY_KEY]
     is_object = text.rlike(r"^[ \t\r\n]*\{")
     return computed_once(df.withColumn("_records", F.when(is_object & is_single_document(text), records)))
 
@@ -80,7 +80,7 @@ def export_envelope_scan(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     records = env.filter(F.col("_records").isNotNull()).select(
         "path", F.posexplode("_records").alias("pos", "_e")
     ).select(
-        "path", F.col("pos").cast("int").alias("pos"), F.to_json("_e").alias("element"),
+        "path", F.col("pos").cast("int").alias("pos"), unmark_numbers(F.to_json("_e")).alias("element"),
         bigint_at(F.col("_e"), "$.ceId").alias("ce_id"),
     )
     rejected = env.select(
@@ -100,13 +100,13 @@ def landing_records(files: DataFrame) -> DataFrame:
     """
     env = envelope(files)
     from_env = F.transform(F.col("_records"), lambda e, i: F.struct(i.cast("bigint").alias("pos"),
-                                                                    F.to_json(e).alias("doc")))
+                                                                    unmark_numbers(F.to_json(e)).alias("doc")))
     split = F.split(F.regexp_replace("_text", "\r\n", "\n"), "\n")
     lines = F.filter(
         F.transform(split, lambda ln, i: F.struct(i.cast("bigint").alias("pos"), ln.alias("doc"))),
         lambda x: F.length(F.trim(x["doc"])) > 0,
     )
-    lines_ok = (F.size(lines) > 0) & F.forall(lines, lambda x: is_json_object(x["doc"], F.try_parse_json(x["doc"])))
+    lines_ok = (F.size(lines) > 0) & F.forall(lines, lambda x: is_json_object(x["doc"], try_parse_document(x["doc"])))
     placeholder = F.array(F.struct(F.lit(-1).cast("bigint").alias("pos"), F.lit(None).cast("string").alias("doc")))
     is_env = F.col("_records").isNotNull()
     recs = F.when(is_env, from_env).when(lines_ok, lines).otherwise(placeholder)

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from registry_lake.functions.json import content_hash, try_parse_document
 from registry_lake.sources.tables import AUDIT_SCHEMA, RAW_SCHEMA, spread
 
 LAYERS = ("staging", "intermediate", "marts", "reports")
@@ -132,7 +133,7 @@ class Warehouse:
             path = self._table_after("base", 0)
             raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA]).write.mode("overwrite").parquet(path)
         stored = spread(self.spark.read.schema(RAW_SCHEMA).parquet(path))
-        self._write_keys(0, stored.withColumn(CANONICAL, F.sha2(F.to_json(F.try_parse_json("data")), 256)))
+        self._write_keys(0, stored.withColumn(CANONICAL, content_hash(try_parse_document("data"))))
         none = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA}
         known = [F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA]
         rows = history.select(*known, none["source"], none["source_time"], none["batch_id"], F.lit("audit").alias("kind"))

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from registry_lake.functions import columns as C
+from registry_lake.functions.json import bigint_at, content_hash, text_at, try_parse_document
 
 
 def one(spark, expr, rows, schema):
@@ -148,3 +149,27 @@ def test_spread_only_touches_small_scans(spark):
     small = spread(spark.read.parquet(one))
     assert small.rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 64) > 1
     assert sorted(r.id for r in small.collect()) == list(range(10))
+
+
+def test_hashes_tell_numbers_apart_by_value_and_type(spark):
+    # Made-up documents; each group holds spellings of one value.
+    long = "123456789012345678901234567890123456789012345"
+    groups = [
+        ['{"a": 1, "b": 2}', '{ "b":2,"a" :1}'], ['{"a": 1.0, "b": 2}', '{"b": 2, "a": 1.00}', '{"a": 10e-1, "b": 2}', '{"a": 0.1E+1, "b": 2}'],
+        ['{"a": 1000.0}', '{"a": 1e3}'], ['{"a": 1000}'], ['{"a": "1e3"}'], ['{"a": -1e3}'], ['{"a": 0.0}', '{"a": 0e5}'], ['{"a": 0}'],
+        [f'{{"a": {long}}}', f'{{"a":{long}}}'], [f'{{"a": {long[:-1]}6}}'], [f'{{"a": 0.{long}}}'], [f'{{"a": 0.{long[:-1]}6}}'],
+        ['{"a": "costs, 1.5", "b": [1.5]}', '{"b": [1.50], "a": "costs\\u002c 1.5"}'], ['{"a": "costs, 1.50", "b": [1.5]}'],
+    ]
+    rows = [(i, text) for i, texts in enumerate(groups) for text in texts]
+    df = spark.createDataFrame(rows, "i int, t string")
+    got = {}
+    for r in df.select("i", content_hash(try_parse_document("t")).alias("h")).collect():
+        got.setdefault(r.i, set()).add(r.h)
+    assert all(len(hashes) == 1 for hashes in got.values()) and len(set.union(*got.values())) == len(groups)
+
+
+def test_fields_keep_numbers_as_written(spark):
+    doc = '{"a": 1.0, "b": 1e3, "c": 12, "d": 12345678901234567890123, "e": {"f": 7.0}, "g": "x"}'
+    v = try_parse_document(F.lit(doc))
+    row = spark.range(1).select(*[text_at(v, f"$.{k}") for k in ("a", "b", "c", "d", "e.f", "g")], *[bigint_at(v, f"$.{k}") for k in ("a", "b", "c", "g", "z")]).first()
+    assert list(row) == ["1.0", "1e3", "12", "12345678901234567890123", "7.0", "x", 1, 1000, 12, None, None]

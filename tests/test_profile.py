@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from registry_lake.plans import profile as P
 from registry_lake.sources.tables import read_feed
 from simulate import distinct_records, parse, table
@@ -54,6 +56,24 @@ def test_profile_small_documents(spark):
     assert profile_of(spark, docs) == brute(docs)
 
 
+def test_numbers_keep_their_type_and_text(spark):
+    # Made-up numbers in every spelling, also inside strings and names.
+    big = "123456789012345678901234567890123456789012345"
+    texts = [f'{{"a": 1.0, "b": [1e3, -2.50E-1, {big}], "c": "x, 1.0", "d 1.5": 12, "e": {{"f": "\\" 7.0"}}}}', '{"a": 100000000000000000001, "b": [-3]}']
+    got = {r.path: (r.types, r.occurrences, r.samples) for r in P.profile_documents(spark.createDataFrame([(t,) for t in texts], "doc string")).collect()}
+    assert got == {
+        "a": (["float", "int"], 2, ["1.0", "100000000000000000001"]), "b": (["float", "int"], 4, ["-2.50E-1", "-3", big]),
+        "c": (["str"], 1, ["x, 1.0"]), "d 1.5": (["int"], 1, ["12"]), "e.f": (["str"], 1, ['" 7.0']),
+    }
+
+
+def test_only_summaries_are_shuffled(spark):
+    # 20,000 different values at one path leave at most three a task.
+    rows = spark.range(0, 20_000, 1, 4).select(F.lit("a").alias("path"), F.lit("str").alias("type"), F.sha2(F.col("id").cast("string"), 256).alias("sample"))
+    summaries = P.path_summaries(rows, 3).collect()
+    assert len(summaries) == 4 * (1 + 3) and sum(r.n for r in summaries) == 20_000
+
+
 def test_profile_feed(spark, data_root):
     d = f"{data_root}/sf0.01"
     recs = distinct_records(table(d, "entity_feed"))
