@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.plans import build as B
 from registry_lake.plans import feed as FD
+from registry_lake.plans import history as H
 from registry_lake.plans import intermediate as I
 from registry_lake.plans.landing_load import load_landing_files
 from registry_lake.plans import loads as L
@@ -392,7 +393,22 @@ def feed_change_summary(spark, data_dir):
 
 def entity_version_history(spark, data_dir):
     """Type-2 history of each entity across the stored table and every loadable file."""
-    return L.entity_version_history(read_raw(spark, data_dir), read_feed(spark, data_dir))
+    return H.entity_version_history(read_raw(spark, data_dir), read_feed(spark, data_dir))
+
+
+def entity_change_fields(spark, data_dir):
+    """Per load and changed entity, the top-level document fields that differ from the stored version."""
+    return H.entity_change_fields(read_raw(spark, data_dir), read_feed(spark, data_dir))
+
+
+def pharmacy_contract_history(spark, data_dir):
+    """The loads in which a pharmacy contract appears, disappears or changes its dates."""
+    return H.pharmacy_contract_history(read_raw(spark, data_dir), read_feed(spark, data_dir))
+
+
+def participation_trend(spark, data_dir):
+    """Per load and entity type, how many entities participate, joined and left."""
+    return H.participation_trend(read_raw(spark, data_dir), read_feed(spark, data_dir))
 
 
 def first_export(feed: DataFrame) -> tuple[str, object]:

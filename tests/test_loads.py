@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from registry_lake.plans import history as H
 from registry_lake.plans import loads as L
 from registry_lake.session import new_run_dir
 from registry_lake.sources.tables import read_feed, read_load_history, read_raw
@@ -43,7 +44,7 @@ def test_replay_final_state(spark, d):
 def test_version_history(spark, d):
     _, _, versions = replay(table(d, "raw_entities"), table(d, "entity_feed"))
     got = {}
-    for r in L.entity_version_history(read_raw(spark, d), read_feed(spark, d)).collect():
+    for r in H.entity_version_history(read_raw(spark, d), read_feed(spark, d)).collect():
         got.setdefault(r.ce_id, []).append(r)
     assert set(got) == set(versions)
     for k, vs in versions.items():
