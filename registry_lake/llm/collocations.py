@@ -14,11 +14,13 @@ being counted needlessly; with a very large vocabulary that costs time, but no c
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,25 +38,50 @@ _KINDS[list(WORD_GAPS)], _KINDS[list(PIECE_ENDS)] = 1, 2
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as word numbers, some megabytes of one language at a time, so that they are split only once.
+
+    ``codes`` holds twice each word's place in ``words``, plus one where a new piece of text begins.
+    """
+    shard = TaskContext.get().partitionId()
+    for batch, all_texts in text_slices(batches, "text"):
+        langs = batch.column("lang").to_pylist()
+        for lang in sorted(set(langs)):
+            texts = [t for t, own in zip(all_texts, langs) if own == lang]
+            data = np.frombuffer((b"\n".join(texts) + b"\n").translate(_LOWER), dtype=np.uint8)
+            kinds = _KINDS[data]
+            inside = kinds == 0
+            edges = np.flatnonzero(np.diff(np.concatenate(([False], inside)).view(np.int8)))
+            starts, ends = edges[0::2], edges[1::2]
+            if not len(starts):
+                continue
+            offsets = np.concatenate(([0], np.cumsum(ends - starts)))
+            coded = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]).dictionary_encode()
+            words = coded.dictionary.to_pylist()
+            opens = np.diff(np.cumsum(kinds == 2)[starts], prepend=-1) > 0
+            codes = coded.indices.to_numpy() * 2 + opens
+            hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
+            yield pa.record_batch({
+                "shard": pa.array([shard % SHARDS], pa.int32()), "lang": [lang], "words": [" ".join(words)],
+                "hashes": pa.array([hashes.tobytes()], pa.binary()), "codes": pa.array([codes.astype(np.int32).tobytes()], pa.binary()),
+            })
+        shard += 1
+
+
 class Phrases:
-    """The words of one language's texts, in order, with A-Z lower-cased."""
-
-    def __init__(self, texts: list[bytes], lang: str):
-        data = np.frombuffer((b"\n".join(texts) + b"\n").translate(_LOWER), dtype=np.uint8)
-        kinds = _KINDS[data]
-        inside = kinds == 0
-        edges = np.flatnonzero(np.diff(np.concatenate(([False], inside)).view(np.int8)))
-        starts, ends = edges[0::2], edges[1::2]
-        offsets = np.concatenate(([0], np.cumsum(ends - starts)))
-        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
-        coded = words.dictionary_encode()
-        self.lang, self.words = lang, coded.dictionary
-        self.ids = coded.indices.to_numpy().astype(np.int64)
-        self.piece = np.cumsum(kinds == 2)[starts]
-        hashes = pd.util.hash_array(np.array(self.words.to_pylist(), dtype=object), categorize=False) if len(self.words) else np.empty(0, dtype=np.uint64)
-        self.hashes = hashes[self.ids]
+    """The words of some texts in one language, in order."""
+
+    def __init__(self, lang: str, words: pa.Scalar, hashes: pa.Scalar, codes: pa.Scalar):
+        self.lang, self.joined = lang, words
+        numbers = np.frombuffer(codes.as_buffer(), dtype=np.int32)
+        self.ids, self.opens = (numbers >> 1).astype(np.int64), (numbers & 1).astype(bool)
+        self.hashes = np.frombuffer(hashes.as_buffer(), dtype=np.uint64)[self.ids]
         self.seed = pd.util.hash_array(np.array([lang], dtype=object), categorize=False)[0]
 
+    @cached_property
+    def words(self) -> pa.Array:
+        return pc.split_pattern(pa.array([self.joined.as_py()], pa.large_string()), " ").flatten()
+
     def counts(self, starts: np.ndarray, n: int, slots: np.ndarray) -> pa.RecordBatch:
         """How often each different phrase of ``n`` words occurs at the given places, with its slot."""
         codes = self.ids[starts]
@@ -83,7 +110,7 @@ class Phrases:
             # Phrases whose two subphrases start next to each other and have both reached the threshold.
             both = (np.diff(starts) == 1) & (since[:-1] < NOT_YET) & (since[1:] < NOT_YET)
             if n == 2:
-                both &= np.diff(self.piece) == 0
+                both &= ~self.opens[1:]
             left = np.flatnonzero(both)
             if not len(left):
                 break
@@ -123,19 +150,21 @@ def count_phrases(df: DataFrame, scratch: Scratch, threshold: int, longest: int)
     second ``lang`` and ``n``. ``df`` has the columns ``lang`` and ``text``.
     """
     spark = df.sparkSession
-    shards = scratch.write(df.withColumn("shard", (F.monotonically_increasing_id() % SHARDS).cast("int")), "shards", by="shard")
+    encoded = df.select("lang", "text").mapInArrow(encode_texts, "shard int, lang string, words string, hashes binary, codes binary")
+    # Values of a megabyte hardly ever repeat: looking for repeats would take longer than all the rest.
+    plain = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
+    shards = scratch.write(encoded, "shards", by="shard", **plain)
     ready = np.full(1 << SLOT_BITS, NOT_YET, dtype=np.uint8)
     step, last_change, steps = 0, 0, []
     while step < last_change + SHARDS:
         table = spark.sparkContext.broadcast(ready)
 
         def count(batches: Iterator[pa.RecordBatch], step: int = step, table=table) -> Iterator[pa.RecordBatch]:
-            for batch, texts in text_slices(batches, "text"):
-                langs = batch.column("lang").to_pylist()
-                for lang in sorted(set(langs)):
-                    yield from Phrases([t for t, own in zip(texts, langs) if own == lang], lang).active(table.value, step, longest)
+            for batch in batches:
+                for lang, *encoded in zip(batch.column("lang").to_pylist(), *batch.columns[1:]):
+                    yield from Phrases(lang, *encoded).active(table.value, step, longest)
 
-        found = shards.filter(F.col("shard") == step % SHARDS).select("lang", "text").mapInArrow(
+        found = shards.filter(F.col("shard") == step % SHARDS).select("lang", "words", "hashes", "codes").mapInArrow(
             count, "lang string, words int, phrase string, slot int, times long"
         )
         steps.append(scratch.write(found.groupBy("lang", "words", "phrase", "slot").agg(F.sum("times").alias("times")), f"step-{step}"))

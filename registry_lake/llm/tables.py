@@ -66,8 +66,9 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self.spark, self.root = spark, new_run_dir(spark, job)
 
-    def write(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
-        writer = df.write if by is None else df.write.partitionBy(by)
+    def write(self, df: DataFrame, name: str, by: str | None = None, **options: str) -> DataFrame:
+        writer = df.write.options(**options)
+        writer = writer if by is None else writer.partitionBy(by)
         with freed_shuffles(self.spark):
             writer.parquet(f"{self.root}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
