@@ -153,7 +153,7 @@ def count_phrases(df: DataFrame, scratch: Scratch, threshold: int, longest: int)
     encoded = df.select("lang", "text").mapInArrow(encode_texts, "shard int, lang string, words string, hashes binary, codes binary")
     # Values of a megabyte hardly ever repeat: looking for repeats would take longer than all the rest.
     plain = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
-    shards = scratch.write(encoded, "shards", by="shard", **plain)
+    shards = scratch.write(encoded, "shards", by="shard", compression="zstd", **plain)
     ready = np.full(1 << SLOT_BITS, NOT_YET, dtype=np.uint8)
     step, last_change, steps = 0, 0, []
     while step < last_change + SHARDS:
@@ -167,7 +167,7 @@ def count_phrases(df: DataFrame, scratch: Scratch, threshold: int, longest: int)
         found = shards.filter(F.col("shard") == step % SHARDS).select("lang", "words", "hashes", "codes").mapInArrow(
             count, "lang string, words int, phrase string, slot int, times long"
         )
-        steps.append(scratch.write(found.groupBy("lang", "words", "phrase", "slot").agg(F.sum("times").alias("times")), f"step-{step}"))
+        steps.append(scratch.write(found.groupBy("lang", "words", "phrase", "slot").agg(F.sum("times").alias("times")), f"step-{step}", compression="zstd"))
         table.unpersist()
         with freed_shuffles(spark):
             # At most as many rows as the table has slots.
