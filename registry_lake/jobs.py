@@ -22,11 +22,13 @@ from registry_lake.plans import intermediate as I
 from registry_lake.plans.landing_load import load_landing_files
 from registry_lake.plans import loads as L
 from registry_lake.plans import marts as M
+from registry_lake.plans import monitoring as MO
 from registry_lake.plans import networks as N
 from registry_lake.plans import profile as P
 from registry_lake.plans import quality as Q
 from registry_lake.plans import reports as R
 from registry_lake.plans import staging as S
+from registry_lake.plans.refresh import refresh_daily
 from registry_lake.plans.reach import approx_pharmacy_reach_by_state as _reach
 from registry_lake.session import new_run_dir
 from registry_lake.sources import landing as LD
@@ -154,6 +156,16 @@ def provider_networks(spark, data_dir):
     return N.provider_networks(docs, S.stg_contacts(docs))
 
 
+def compliance_monitor(spark, data_dir):
+    """Certification and participation status of every entity, with conflicting dates and uncertified contracts."""
+    return MO.compliance_monitor(_docs(spark, data_dir))
+
+
+def state_coverage_gaps(spark, data_dir):
+    """Per state, participating entities, pharmacies and entities without a pharmacy or Medicaid number there."""
+    return MO.state_coverage_gaps(_docs(spark, data_dir))
+
+
 # -- layer builds -------------------------------------------------------------
 
 def _build(spark: SparkSession, data_dir: str, upto: str, keep: tuple[str, ...]) -> DataFrame:
@@ -187,13 +199,20 @@ def reports_layer_build(spark, data_dir):
     return _build(spark, data_dir, "reports", ("reports",))
 
 
+def daily_warehouse_refresh(spark, data_dir):
+    """Load every export in arrival order, rebuilding and checking all 18 models after each; their sizes per export."""
+    wh = Warehouse(spark, new_run_dir(spark, "daily-refresh")).initialize(
+        table_path(data_dir, "raw_entities"), read_load_history(spark, data_dir)
+    )
+    return refresh_daily(wh, read_feed(spark, data_dir))
+
+
 def _built_tables(spark: SparkSession, data_dir: str, upto: str = "reports") -> dict[str, DataFrame]:
     """The raw table plus every model of the layers up to ``upto``, written and read back."""
     raw = read_raw(spark, data_dir)
     tables = {"raw_entities": raw}
     if upto != "source":
-        wh = Warehouse(spark, new_run_dir(spark, "checked-build"))
-        tables.update(B.all_models(B.build_layers(wh, raw, upto)))
+        tables.update(B.build_and_read(Warehouse(spark, new_run_dir(spark, "checked-build")), raw, upto))
     return tables
 
 
@@ -302,7 +321,8 @@ def check_provider_fact_unique(spark, data_dir):
 
 def check_model_row_counts(spark, data_dir):
     """Row-count comparisons between models that must match, and non-empty dimensions."""
-    docs = _docs(spark, data_dir)
+    wh = Warehouse(spark, new_run_dir(spark, "row-counts"))
+    docs = wh.materialize(_docs(spark, data_dir), "staging", B.DOCUMENTS)
     models = {
         "dim_entities": M.dim_entities(docs),
         "stg_entities": S.stg_entities(docs),
@@ -330,19 +350,31 @@ def check_organization_grain(spark, data_dir):
 
 
 def check_column_types(spark, data_dir):
-    """Every declared model column with its actual type (schemas only)."""
+    """Every declared model column with the type it has in the written tables."""
+    tables = _built_tables(spark, data_dir)
+    return Q.check_column_types({name: tables[name] for name in Q.MODEL_TYPES})
+
+
+def check_staging_required_values(spark, data_dir):
+    """Missing values in every required column of the staging and intermediate models."""
+    tables = _built_tables(spark, data_dir, "intermediate")
+    return Q.check_required_values({name: tables[name] for name in (*B.STAGING, *B.INTERMEDIATE)})
+
+
+def check_mart_required_values(spark, data_dir):
+    """Missing values in every required column of the marts and reports, the entity dimension apart."""
+    tables = _built_tables(spark, data_dir)
+    checked = [*Q.SUITES["marts"], *Q.SUITES["reports"]]
+    return Q.check_required_values({name: tables[name] for name in checked if name != "dim_entities"})
+
+
+def check_declared_unique_keys(spark, data_dir):
+    """Repeated values of the hash keys and registry ids that the models declare unique."""
     docs = _docs(spark, data_dir)
-    fns = {**B.STAGING, **B.INTERMEDIATE}
-    models = {name: fn(docs) for name, fn in fns.items()}
-    models.update({
-        "dim_entities": M.dim_entities(docs), "dim_contacts": M.dim_contacts(docs),
-        "dim_location": M.dim_location(docs),
-        "fact_pharmacy_relationships": M.fact_pharmacy_relationships(docs),
-        "fact_provider_participation": M.fact_provider_participation(docs),
-        "participation_overview": R.participation_overview(docs),
-        "organization_analysis": R.organization_analysis(docs),
+    models = {name: B.STAGING[name](docs) for name in Q.UNIQUE_KEYS if name in B.STAGING}
+    return Q.check_declared_unique_keys(models | {
+        "fact_pharmacy_relationships": M.fact_pharmacy_relationships(docs), "dim_entities": M.dim_entities(docs),
     })
-    return Q.check_column_types(models)
 
 
 def check_dim_entities_not_null(spark, data_dir):

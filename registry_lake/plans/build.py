@@ -93,5 +93,8 @@ def build_layers(wh: Warehouse, raw: DataFrame, upto: str) -> dict[str, dict[str
     return built
 
 
-def all_models(built: dict[str, dict[str, DataFrame]]) -> dict[str, DataFrame]:
-    return {name: df for tables in built.values() for name, df in tables.items()}
+def build_and_read(wh: Warehouse, raw: DataFrame, upto: str = "reports") -> dict[str, DataFrame]:
+    """Build the layers up to ``upto`` and read every model back as any later reader finds it, stored types included."""
+    built = build_layers(wh, raw, upto)
+    stored = Warehouse(wh.spark, wh.root)
+    return {name: stored.read_model(layer, name) for layer, tables in built.items() for name in tables}

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.columns import ENTITY_TYPES, US_STATE_CODES, CENSUS_REGIONS, ts_lit
-from registry_lake.operators.checks import Check, in_set, matches, not_null, references, run_checks
+from registry_lake.operators.checks import Check, in_set, matches, not_null, references, run_checks, unique
 from registry_lake.operators.relational import repeated_groups
 
 # Patterns the registry's identifiers must match as whole strings.
@@ -60,7 +61,7 @@ def _split_ddl(ddl: str) -> list[tuple[str, str]]:
 
 
 def check_column_types(models: Mapping[str, DataFrame]) -> DataFrame:
-    """Every declared model column with its actual type; reads schemas only."""
+    """Every declared column with the type that the given table has; of stored tables only the schemas are read."""
     rows = []
     for model, df in models.items():
         actual = {f.name: f.dataType.simpleString() for f in df.schema}
@@ -240,10 +241,88 @@ DIM_ENTITY_REQUIRED = [
 ]
 
 
+# Columns that may be missing, by model; all other columns of these models are required.
+OPTIONAL_COLUMNS = {
+    "stg_addresses": "address_line2 organization is_340b_street_address",
+    "stg_contacts": "phone_extension",
+    "stg_medicaid": "primary_contact_phone_ext",
+    "stg_npi": "",
+    "stg_pharmacies": "comments address_line2",
+    "dim_contacts": "valid_to phone_extension",
+    "dim_location": "address_line2 zip9 region valid_to",
+    "fact_pharmacy_relationships": "valid_to",
+    "fact_provider_participation": "valid_to source_edited_at",
+    "participation_overview": "",
+    "organization_analysis": "",
+}
+
+# Models of which only these columns are required.
+ONLY_REQUIRED = {
+    "stg_entities": "ce_id id_340b entity_name entity_type is_participating loaded_at",
+    "entities_with_addresses": "ce_id id_340b entity_name entity_type is_participating",
+    "entities_with_contacts": "ce_id id_340b entity_name entity_type is_participating",
+    "entities_with_npi": "ce_id id_340b entity_name entity_type is_participating",
+    "entities_with_medicaid": "ce_id id_340b entity_name",
+    "entities_with_pharmacies": "ce_id id_340b",
+}
+
+# Columns required only in rows that meet a condition: model -> condition -> columns.
+REQUIRED_IF = {
+    "dim_contacts": {"is_current": "contact_title"},
+    "fact_pharmacy_relationships": {
+        "total_pharmacies > 0": "date_key pharmacy_states first_contract_date most_recent_contract_date",
+    },
+    "fact_provider_participation": {
+        "medicaid_state_count > 0": "medicaid_states",
+        "npi_state_count > 0": "npi_states",
+        "is_participating": "first_participation_date participating_start_date certified_date",
+        "NOT is_participating": "last_participation_date termination_date",
+    },
+}
+
+# Hash keys and registry ids that no two rows of a model may share.
+UNIQUE_KEYS = {
+    "stg_addresses": "address_id",
+    "stg_contacts": "contact_id",
+    "stg_medicaid": "medicaid_id",
+    "stg_npi": "npi_id",
+    "stg_pharmacies": "contract_pharmacy_id",
+    "fact_pharmacy_relationships": "pharmacy_relationship_key",
+    "dim_entities": "id_340b",
+}
+
+
+def required_columns(model: str) -> list[Check]:
+    """A not-null check for every column that the model declares as required."""
+    if model == "dim_entities":
+        return [Check("not_null", c, where=w) for c, w in DIM_ENTITY_REQUIRED]
+    if model in ONLY_REQUIRED:
+        return [Check("not_null", c) for c in ONLY_REQUIRED[model].split()]
+    conditions = {c: where for where, cols in REQUIRED_IF.get(model, {}).items() for c in cols.split()}
+    optional = OPTIONAL_COLUMNS[model].split()
+    return [Check("not_null", c, where=conditions.get(c)) for c, _ in declared_types(model) if c not in optional]
+
+
+def check_required_values(models: Mapping[str, DataFrame]) -> DataFrame:
+    """Missing values per required column of every given model; each model is aggregated once."""
+    found = run_checks(models, {name: required_columns(name) for name in models})
+    return found.select("table_name", "column_name", "failing_rows", "passed")
+
+
+def check_declared_unique_keys(models: Mapping[str, DataFrame]) -> DataFrame:
+    """Values that occur in more than one row of a column declared unique, with their number of rows."""
+    parts = [
+        unique(models[name], key).select(
+            F.lit(name).alias("table_name"), F.lit(key).alias("column_name"), F.col(key).alias("key_value"), "occurrences"
+        )
+        for name, key in UNIQUE_KEYS.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def check_dim_entities_not_null(dim_entities: DataFrame) -> DataFrame:
     """Missing values per required column, counted in one pass over the dimension."""
-    checks = [Check("not_null", c, where=w) for c, w in DIM_ENTITY_REQUIRED]
-    res = run_checks({"dim_entities": dim_entities}, {"dim_entities": checks})
+    res = run_checks({"dim_entities": dim_entities}, {"dim_entities": required_columns("dim_entities")})
     return res.select(F.col("column_name"), "failing_rows", "passed")
 
 
@@ -271,35 +350,28 @@ SUITES: dict[str, dict[str, list[Check]]] = {
         "raw_entities": [*_nn("ce_id", "id_340b", "data", "_loaded_at"), Check("unique", "ce_id")],
     },
     "staging": {
-        "stg_entities": [*_nn("ce_id", "id_340b", "loaded_at"), Check("unique", "ce_id"),
+        "stg_entities": [Check("unique", "ce_id"),
                          Check("accepted_values", "entity_type", {"values": ENTITY_TYPES})],
-        "stg_addresses": [*_nn("address_id", "ce_id", "address_type"),
-                          Check("accepted_values", "address_type", {"values": ["billing", "street", "shipping"]})],
-        "stg_contacts": [*_nn("contact_id", "ce_id", "contact_type", "contact_name"),
-                         Check("accepted_values", "contact_type",
-                               {"values": ["authorizing_official", "primary_contact"]}),
+        "stg_addresses": [Check("accepted_values", "address_type", {"values": ["billing", "street", "shipping"]})],
+        "stg_contacts": [Check("accepted_values", "contact_type", {"values": ["authorizing_official", "primary_contact"]}),
                          Check("unique_together", None, {"columns": ["ce_id", "contact_type", "contact_name"],
                                                          "name": "unique_ce_id_contact_type_contact_name"})],
-        "stg_medicaid": [*_nn("medicaid_id", "ce_id", "medicaid_number"),
-                         Check("references", "ce_id", {"parent": "stg_entities", "name": "relationships_ce_id"})],
-        "stg_npi": [*_nn("npi_id", "ce_id", "npi_number")],
-        "stg_pharmacies": [*_nn("contract_pharmacy_id", "ce_id", "pharmacy_id"),
-                           Check("unique_together", None, {"columns": ["ce_id", "pharmacy_id", "contract_id"],
-                                                           "name": "unique_ce_id_pharmacy_id_contract_id"})],
+        "stg_medicaid": [Check("references", "ce_id", {"parent": "stg_entities", "name": "relationships_ce_id"})],
+        "stg_npi": [],
+        "stg_pharmacies": [Check("unique_together", None, {"columns": ["ce_id", "pharmacy_id", "contract_id"],
+                                                             "name": "unique_ce_id_pharmacy_id_contract_id"})],
     },
     "intermediate": {
-        "entities_with_addresses": [*_nn("ce_id"), Check("unique", "ce_id")],
-        "entities_with_contacts": [*_nn("ce_id"), Check("unique", "ce_id")],
-        "entities_with_medicaid": [*_nn("ce_id"), Check("unique", "ce_id")],
-        "entities_with_npi": [*_nn("ce_id"),
-                              Check("unique_together", None, {"columns": ["ce_id", "npi_number", "npi_state"],
-                                                              "name": "unique_ce_id_npi_number_npi_state"})],
-        "entities_with_pharmacies": [*_nn("ce_id"), Check("unique", "ce_id"),
+        "entities_with_addresses": [Check("unique", "ce_id")],
+        "entities_with_contacts": [Check("unique", "ce_id")],
+        "entities_with_medicaid": [Check("unique", "ce_id")],
+        "entities_with_npi": [Check("unique_together", None, {"columns": ["ce_id", "npi_number", "npi_state"],
+                                                                "name": "unique_ce_id_npi_number_npi_state"})],
+        "entities_with_pharmacies": [Check("unique", "ce_id"),
                                      Check("between", "total_pharmacies", {"lo": 0})],
     },
     "marts": {
         "dim_entities": [
-            *[Check("not_null", c, where=w) for c, w in DIM_ENTITY_REQUIRED],
             Check("unique", "entity_key"), Check("unique", "ce_id"),
             Check("regex", "id_340b", {"pattern": ID_340B_PATTERN}),
             Check("regex", "billing_zip", {"pattern": ZIP_PATTERN}),
@@ -312,7 +384,7 @@ SUITES: dict[str, dict[str, list[Check]]] = {
             Check("equal_rowcount", None, {"other": "stg_entities", "name": "equal_rowcount_stg_entities"}),
         ],
         "dim_contacts": [
-            *_nn("contact_key", "version_sequence", "valid_from", "valid_to", "is_current"),
+            Check("not_null", "valid_to"),
             Check("unique_together", None, {"columns": ["contact_key", "version_sequence"],
                                             "name": "unique_contact_key_version_sequence"}),
             Check("regex", "phone_number", {"pattern": PHONE_PATTERN}),
@@ -321,15 +393,12 @@ SUITES: dict[str, dict[str, list[Check]]] = {
             Check("row_count", None, {"lo": 1}),
         ],
         "dim_location": [
-            *_nn("location_key", "state_code"),
             Check("accepted_values", "state_code", {"values": US_STATE_CODES, "allow_null": False}),
             Check("accepted_values", "region", {"values": list(CENSUS_REGIONS)}),
             Check("unique_together", None, {"columns": ["location_key", "state_code"],
                                             "name": "unique_location_key_state_code"}),
         ],
         "fact_pharmacy_relationships": [
-            *_nn("pharmacy_relationship_key", "entity_key"),
-            Check("not_null", "date_key", where="total_pharmacies > 0"),
             Check("unique", "entity_key"),
             Check("references", "entity_key", {"parent": "dim_entities", "name": "relationships_entity_key"}),
             Check("between", "active_pharmacy_percentage", {"lo": 0, "hi": 100}),
@@ -337,8 +406,6 @@ SUITES: dict[str, dict[str, list[Check]]] = {
                                            "name": "equal_rowcount_entities_with_pharmacies"}),
         ],
         "fact_provider_participation": [
-            *_nn("entity_key", "date_key", "ce_id", "has_both_medicaid_and_npi",
-                 "primary_state_has_medicaid", "primary_state_has_npi"),
             Check("unique_together", None, {"columns": ["entity_key", "date_key"], "skip_all_null": True,
                                             "name": "unique_entity_key_date_key"}),
             Check("references", "entity_key", {"parent": "dim_entities", "name": "relationships_entity_key"}),
@@ -347,12 +414,10 @@ SUITES: dict[str, dict[str, list[Check]]] = {
     },
     "reports": {
         "participation_overview": [
-            *_nn("mission_alignment_category", "total_entities_in_report"),
             Check("accepted_values", "mission_alignment_category",
                   {"values": ["High Potential", "Moderate Potential", "Limited Potential"]}),
         ],
         "organization_analysis": [
-            *_nn("entity_name", "location_count"),
             Check("unique_together", None, {"columns": ["entity_name", "entity_type", "primary_state"],
                                             "name": "unique_entity_name_entity_type_primary_state"}),
             Check("between", "location_count", {"lo": 1}),
@@ -360,10 +425,11 @@ SUITES: dict[str, dict[str, list[Check]]] = {
     },
 }
 
-# Every model also declares its column types.
+# Every model also declares its required columns, its unique key and its column types.
 for _layer in ("staging", "intermediate", "marts", "reports"):
-    for _model in SUITES[_layer]:
-        SUITES[_layer][_model] = SUITES[_layer][_model] + _types(_model)
+    for _model, _checks in SUITES[_layer].items():
+        _keys = [Check("unique", UNIQUE_KEYS[_model])] if _model in UNIQUE_KEYS else []
+        SUITES[_layer][_model] = [*required_columns(_model), *_keys, *_checks, *_types(_model)]
 
 
 def layer_quality_suite(tables: Mapping[str, DataFrame], layer: str) -> DataFrame:

@@ -9,6 +9,7 @@ Layout under one root folder::
     log/kind=audit                                            load audit rows (appended)
     log/kind=commit                                           one commit record per finished load
     log/kind=base                                             where the whole table after a load lies
+    log/kind=models                                           where the models built after a load lie
 
 A load writes only its changes. The raw table is the newest base with the newest
 later version of each changed entity in place of its row there; a new base is
@@ -137,7 +138,7 @@ class Warehouse:
         none = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA}
         known = [F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA]
         rows = history.select(*known, none["source"], none["source_time"], none["batch_id"], F.lit("audit").alias("kind"))
-        self._write_log(rows.unionByName(self._base_record(0, path)), "overwrite")
+        self._write_log(rows.unionByName(self._place_record("base", 0, path)), "overwrite")
         self._max_id, self._base, self._published, self._applied, self._open = None, (0, path), [], set(), {}
         return self
 
@@ -148,8 +149,8 @@ class Warehouse:
         keys = table.select("ce_id", CANONICAL, F.col("data_hash").isNull().alias("is_fixed"))
         keys.write.mode("overwrite").parquet(self._table_after("keys", load_id))
 
-    def _base_record(self, load_id: int, path: str) -> DataFrame:
-        row = {"load_id": load_id, "source": path, "kind": "base"}
+    def _place_record(self, kind: str, load_id: int, path: str) -> DataFrame:
+        row = {"load_id": load_id, "source": path, "kind": kind}
         return self.spark.createDataFrame([tuple(row.get(f.name) for f in LOG_SCHEMA)], LOG_SCHEMA)
 
     def _write_log(self, rows: DataFrame, mode: str = "append") -> None:
@@ -258,5 +259,15 @@ class Warehouse:
         path = self._table_after("base", load_id)
         self.current_raw().write.mode("overwrite").parquet(path)
         self.current_keys().write.mode("overwrite").parquet(self._table_after("keys", load_id))
-        self._write_log(self._base_record(load_id, path))
+        self._write_log(self._place_record("base", load_id, path))
         self._base = (load_id, path)
+
+    # -- models published together -------------------------------------------
+    def published_models(self) -> tuple[int, str] | None:
+        """The load after which the published models were built, and their folder; None before the first build."""
+        row = self._log("models").orderBy(F.desc("load_id")).first()
+        return None if row is None else (row["load_id"], row["source"])
+
+    def publish_models(self, load_id: int, path: str) -> None:
+        """Make the models under ``path`` the published ones, all at once."""
+        self._write_log(self._place_record("models", load_id, path))

@@ -64,6 +64,7 @@ CHECKS = [
     "check_provider_fact_unique", "load_history_latest", "check_raw_source_keys", "check_contact_phone_format",
     "check_contact_role_count", "check_contact_current_version", "check_location_region_values",
     "check_fact_entity_refs", "check_organization_grain", "check_dimension_key_unique", "check_dim_entities_not_null",
+    "check_declared_unique_keys", "compliance_monitor", "state_coverage_gaps",
 ]
 
 
@@ -80,6 +81,25 @@ def test_check_matches_reference(spark, data_root, name):
     assert not diff(got, want), diff(got, want)
 
 
+@pytest.mark.parametrize("job, rows", [("check_staging_required_values", 81), ("check_mart_required_values", 95)])
+def test_missing_values_match_reference(spark, data_root, job, rows):
+    from registry_lake import jobs
+    from registry_lake.plans.quality import required_columns
+
+    d = f"{data_root}/odd"
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    register_tables(con, d)
+    got = {(r.table_name, r.column_name): r.failing_rows for r in getattr(jobs, job)(spark, d).collect()}
+    assert len(got) == rows and any(got.values())
+    for table in {t for t, _ in got}:
+        checks = required_columns(table)
+        counts = ", ".join(f"count(*) FILTER (WHERE {c.column} IS NULL AND ({c.where or 'true'}))" for c in checks)
+        con.execute(f"CREATE TABLE m_{table} AS {reference_sql(table)}")
+        want = con.execute(f"SELECT {counts} FROM m_{table}").fetchone()
+        assert {c.column: n for c, n in zip(checks, want)} == {c: n for (t, c), n in got.items() if t == table}
+
+
 @pytest.mark.parametrize("name", ["export_validation", "feed_dedup_first_seen", "streaming_record_quarantine"])
 def test_feed_matches_reference(spark, data_root, name):
     from registry_lake import jobs
