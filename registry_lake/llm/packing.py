@@ -73,17 +73,28 @@ class WordEncoder:
     """Token ids of texts, for tokenizers that lower-case and treat white space only as a separator.
 
     Such a tokenizer gives every word the same ids wherever it stands, so each
-    distinct word is encoded once and then looked up.
+    distinct word is encoded once and then looked up. The names of special tokens,
+    as written in the tokenizer's file, become those tokens wherever they occur.
     """
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        added = self._tokenizer.get_added_tokens_decoder().items()
+        self._special = {token.content.encode(): struct.pack("<I", i) for i, token in added if token.special}
+        names = sorted(self._special, key=len, reverse=True)
+        self._special_names = re.compile(b"(" + b"|".join(map(re.escape, names)) + b")") if names else None
+        self._tokenizer.encode_special_tokens = True  # what lies between them is ordinary text
         self._ids = _WordIds(self._tokenizer)
 
+    def _encode(self, text: bytes) -> bytes:
+        if self._special_names is None or not self._special_names.search(text):
+            return b"".join(map(self._ids.__getitem__, _words(text)))
+        parts = self._special_names.split(text)
+        return b"".join(self._special[part] if i % 2 else b"".join(map(self._ids.__getitem__, _words(part))) for i, part in enumerate(parts))
+
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        found = [b"".join(map(self._ids.__getitem__, _words(text))) for text in texts]
+        found = [self._encode(text) for text in texts]
         if len(self._ids) > _CACHED_WORDS:  # frequent words are among the latest
             latest = _WordIds(self._tokenizer)
             latest.update((word, self._ids[word]) for word in set(chain.from_iterable(map(_words, texts))))
@@ -185,10 +196,12 @@ def pack_pieces(pieces: DataFrame, documents: int, capacity: int = 4096) -> Data
     """Add ``sequence_id`` and ``offset`` to every piece.
 
     ``pieces`` needs the column ``length`` with 1 to ``capacity``; all other columns
-    are carried along. ``documents`` is about how many documents they come from and
-    sets the number of groups. Ties are packed in the order of the other columns.
+    are carried along, but existing ones named ``sequence_id`` or ``offset`` are
+    replaced. ``documents`` is about how many documents they come from and sets the
+    number of groups. Ties are packed in the order of the other columns.
     """
     ship_package(pieces.sparkSession)
+    pieces = pieces.drop("sequence_id", "offset")
     groups = max(1, math.ceil(documents / GROUP_DOCUMENTS))
     names = pieces.columns
     keys = [c for c in names if not isinstance(pieces.schema[c].dataType, (T.BinaryType, T.ArrayType, T.MapType))]

@@ -151,9 +151,13 @@ def test_best_fit_matches_linear_search():
 
 
 def test_word_lookup_equals_the_tokenizer():
+    from tokenizers import Tokenizer
+
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder = WordEncoder(file)
     # Made-up texts with contractions, control characters, special tokens and other scripts.
-    texts = ["it's 'tis don't... (a) A'B c3d x!!1 \u00a0y \x1c\x00z a\x00 <|endoftext|> I'LL we'll,", "É é ſ K İx ab”. a” word, WORD. word;;", ""]
-    want = [encoder._tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    texts = ["<|endoftext|>", "a<|endoftext|><|startoftext|>B c <|ENDOFTEXT|> <|endoftext| >", "it's 'tis don't... (a) A'B c3d x!!1 \u00a0y \x1c\x00z a\x00 <|endoftext|> I'LL we'll,", "É é ſ K İx ab”. a” word, WORD. word;;", ""]
+    tokenizer = Tokenizer.from_file(file)
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert want[0] == [tokenizer.token_to_id("<|endoftext|>")]
     assert encoder.encode([t.encode() for t in texts]) == [b"".join(i.to_bytes(4, "little") for i in ids) for ids in want]
