@@ -24,7 +24,7 @@ from registry_lake.llm.page_layouts import labelled_page
 from registry_lake.llm.tables import ship_package
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|title|iframe|select|textarea)\b(?:[^>]*/>|.*?(?:</\1\s*>|$))"
+    r"<!--.*?(?:-->|$)|<svg\b[^>]*/>|<(script|style|noscript|template|svg|title|iframe|select|textarea)\b.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I,
 )
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -58,7 +58,7 @@ def blocks_of(page: str) -> list[Block]:
 
     def close() -> None:
         nonlocal linked
-        text = " ".join(html.unescape("".join(pieces)).split())
+        text = " ".join("".join(pieces).split())
         if text:
             blocks.append(Block(text, tuple(path), linked))
         pieces.clear()
@@ -72,7 +72,7 @@ def blocks_of(page: str) -> list[Block]:
     for token in _TOKEN.finditer(page):
         text, at = page[at: token.start()], token.end()
         if text:
-            pieces.append(text)
+            pieces.append(html.unescape(text))
             linked += len(text) if inline["a"] else 0
         name = (token[3] or "").lower()
         if not name:
@@ -95,7 +95,7 @@ def blocks_of(page: str) -> list[Block]:
             if name not in _VOID:
                 path.append(" ".join([name, *(g.lower() for m in _NAMES.findall(token[4]) for g in m if g)]))
     if page[at:]:
-        pieces.append(page[at:])
+        pieces.append(html.unescape(page[at:]))
     close()
     return blocks
 
@@ -209,8 +209,8 @@ def default_field(pages: int = 600) -> Field:
 def extract_main_text(df: DataFrame, field: Field | None = None, html_col: str = "html") -> DataFrame:
     """Add ``text``, the main text of every page: its blocks in page order, joined by line breaks.
 
-    Null and empty pages, and pages without main text, get an empty text. A column
-    of ``df`` named ``text`` is replaced.
+    Null and empty pages, and pages without main text, get an empty text. Repeated
+    rows are all kept. A column of ``df`` named ``text`` is replaced.
     """
     ship_package(df.sparkSession)
     field = field or default_field()

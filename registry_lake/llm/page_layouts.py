@@ -45,17 +45,25 @@ def labelled_page(rng: random.Random) -> list[tuple[str, int | None]]:
     """One page as pieces: markup (label None), main text (1) and other text (0)."""
     often = rng.choice([0.0, 0.3, 0.7, 0.7, 0.9])
     part = lambda *roles: [x for role in roles if rng.random() < often for x in _aside(rng, role)]
-    wrapper = rng.choice(["<article>", "<article>", "<main>", f'<div class="{rng.choice(CONTENT)}">', f'<article class="{rng.choice(CONTENT)}">', f'<div id="{rng.choice(CONTENT)}">'])
+    # Simple pages have their text right in the body.
+    wrapper = "" if rng.random() < 0.15 else rng.choice(["<article>", "<article>", "<main>", f'<div class="{rng.choice(CONTENT)}">', f'<article class="{rng.choice(CONTENT)}">', f'<div id="{rng.choice(CONTENT)}">'])
     body: list[tuple[str, int | None]] = [("<h1>", None), (_words(rng, 1, 14), 1), ("</h1>", None)] if rng.random() < 0.8 else []
     for _ in range(rng.randint(1, 14)):
         tag = rng.choice(["p"] * 8 + ["h2", "h3", "li", "blockquote", "pre", "td", "div"])
         low, high = rng.choice([(1, 3), (3, 30), (30, 150), (100, 300)])
         body += [(f"<{tag}>" + rng.choice(["", "", "<b>"]), None), (_words(rng, low, high), 1), (f"</{tag}>", None)]
+        if rng.random() < 0.05:  # a list of sources or further reading that belongs to the article
+            body.append(("<ul>", None))
+            for _ in range(rng.randint(1, 5)):
+                body += [("<li><a href='/x'>", None), (_words(rng, 1, 12), 1), ("</a></li>", None)]
+            body.append(("</ul>", None))
+        if rng.random() < 0.05:
+            body += [("<aside><p>", None), (_words(rng, 1, 60), 0), ("</p></aside>", None)]
         if rng.random() < 0.08:
             body += part(rng.choice(["advert", "share", "sidebar", "form"]))
     if rng.random() < 0.3:
         body += part("comments")
     return [
-        ("<body>", None), *part("notice", "header", "menu", "advert"), (wrapper, None), *body, (f"</{wrapper[1:].split()[0].strip('>')}>", None),
+        ("<body>", None), *part("notice", "header", "menu", "advert"), (wrapper, None), *body, (f"</{wrapper[1:].split()[0].strip('>')}>" if wrapper else "", None),
         *part("share", "comments", "sidebar", "form", "advert", "footer", "notice"), ("</body>", None),
     ]

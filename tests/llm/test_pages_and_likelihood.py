@@ -44,6 +44,16 @@ def test_odd_pages(spark, extractor):
     assert [len(r.text) for r in rows] == [0, 0, 499_999]
 
 
+def test_simple_pages_linked_sources_and_asides(extractor):
+    """Made-up pages: text right in the body, a linked list in an article, an aside, a script that ends late."""
+    one, two = "The council met on Monday to discuss the new bridge.", "It will decide next month, after a public hearing."
+    assert extractor.text(f"<html><body><p>{one}</p><p>{two}</p></body></html>") == f"{one}\n{two}"
+    sources = "<h2>Sources</h2><ul><li><a href='/a'>Minutes of the council</a></li><li><a href='/b'>Plan of the bridge</a></li></ul>"
+    page = f"<body><nav><a href='/'>Home</a></nav><article><h1>Bridge</h1><p>{one}</p><aside><p>Also read our other stories.</p></aside><p>{two}</p>{sources}</article></body>"
+    assert extractor.text(page) == "\n".join(["Bridge", one, two, "Sources", "Minutes of the council", "Plan of the bridge"])
+    assert [b.text for b in blocks_of("<script src='a.js' async/>var x = 1;</script><p>&<b>amp;</b> x<svg/> y</p>")] == ["&amp; x y"]
+
+
 @pytest.mark.parametrize("between", ["</head><body>", "<body>", ""])
 def test_head_without_end_tag(between):
     page = f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>{between}<article><p>First.<p>Second.</article>"
