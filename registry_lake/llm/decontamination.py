@@ -112,6 +112,8 @@ def find_items(
 ) -> DataFrame:
     """One row per document and item it holds: both ids, ``distance``, ``item_length`` and ``last_word``.
 
+    If both id columns have the same name, the item's gets ``item_`` before it.
+
     Case, punctuation and white space don't count. An item is found when at most
     ``rate`` edits per character of it turn it into a part of the document.
     ``last_word`` is the number of the passage's last word in the document. Items
@@ -121,7 +123,8 @@ def find_items(
     """
     ship_package(docs.sparkSession)
     blocks = max(1, math.ceil(items.count() / ITEMS_PER_PASS))
-    schema = docs.select(id_col).schema.add(items.schema[item_col])
+    item_name = f"item_{item_col}" if item_col == id_col else item_col
+    schema = docs.select(id_col).schema.add(item_name, items.schema[item_col].dataType)
     for name in ("distance", "item_length", "last_word"):
         schema = schema.add(name, "integer")
     item_type = pa.schema(items.limit(0).select(item_col).toArrow().schema).field(0).type

@@ -85,10 +85,8 @@ def judge_urls(df: DataFrame, rules: DataFrame, url_col: str = "url", default: s
         F.max(F.struct(
             (F.length("rule_host") + F.length("rule_path")).alias("length"), F.length("rule_host").alias("host_length"),
             F.col("rule_verdict").alias("verdict"), F.concat("rule_host", "rule_path").alias("rule"),
-        )).alias("best")
-    )
+        )).alias("_")
+    ).select("host", "path", "_.rule", "_.verdict")
     return parts.join(best, ["host", "path"], "left").select(
-        *[parts[c] for c in parts.columns],
-        F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
+        *[parts[c] for c in parts.columns], best["rule"], F.coalesce(best["verdict"], F.lit(default)).alias("verdict")
     )
