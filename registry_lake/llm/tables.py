@@ -63,11 +63,11 @@ class Scratch:
     executors. ``remove`` deletes it, or one of its tables, once nothing reads it any more.
     """
 
-    def __init__(self, spark: SparkSession, job: str):
-        self.spark, self.root = spark, new_run_dir(spark, job)
+    def __init__(self, spark: SparkSession, job: str, **options: str):
+        self.spark, self.root, self._options = spark, new_run_dir(spark, job), options
 
     def write(self, df: DataFrame, name: str, by: str | None = None, **options: str) -> DataFrame:
-        writer = df.write.options(**options)
+        writer = df.write.options(**self._options, **options)
         writer = writer if by is None else writer.partitionBy(by)
         with freed_shuffles(self.spark):
             writer.parquet(f"{self.root}/{name}")

@@ -99,3 +99,10 @@ def test_passages_without_spaces(spark):
     docs = spark.createDataFrame([(1, "前の文です。" + item + "。次の文です。"), (2, "別の文だけがここにあります。"), (3, f"So {words}.")], "doc_id long, text string")
     items = spark.createDataFrame([(10, item), (11, words), (12, "文です")], "item_id long, text string")
     assert sorted((r.doc_id, r.item_id) for r in find_items(docs, items).collect()) == [(1, 10), (3, 11)]
+
+
+def test_items_with_the_same_id_column_as_documents(spark):
+    passage = "a made up passage of seven plain words"
+    table = spark.createDataFrame([(1, f"Before. {passage} after"), (2, "nothing to find here")], "doc_id long, text string")
+    items = spark.createDataFrame([(9, passage)], "doc_id long, text string")
+    assert [(r.doc_id, r.item_doc_id) for r in find_items(table, items, item_col="doc_id").collect()] == [(1, 9)]
