@@ -54,3 +54,8 @@ def diff(left: list[tuple], right: list[tuple], limit: int = 5) -> str:
     only_l = list((lc - rc).elements())[:limit]
     only_r = list((rc - lc).elements())[:limit]
     return f"{len(left)} vs {len(right)} rows\nonly spark: {only_l}\nonly reference: {only_r}"
+
+
+def parses(df) -> int:
+    """How often the plan of ``df`` parses JSON text."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
