@@ -1,138 +1,89 @@
 """Structure profile of JSON records: every leaf path, the value types seen, counts and samples.
 
-Documents are parsed into variants and expanded one nesting level per step:
-an object becomes one row per key (the path gains the key), an array one row
-per element (the path is unchanged), and a leaf passes through. The number of
-steps is the deepest nesting in the input, measured exactly by one aggregate
-over the bracket structure of the text. Each task then reduces its leaves to one
-count per path and type and the lowest few values per path, and only these are
-shuffled, however many different values a path has.
+Spark parses and checks the documents. Each task then walks its documents' leaves (an
+object's key extends the path, an array's element keeps it) and reduces them to one
+count per path and type and the lowest few values per path. Only these are shuffled,
+however many different values a path has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from bisect import insort
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake.functions.json import NUMBER_MARK, STRING_LITERAL, is_json_object, text_at, try_parse_document
+from registry_lake.functions.json import NUMBER_MARK, is_json_object, json_object_check, try_parse_document
 from registry_lake.operators.relational import computed_once
 
 
-def _max_nesting(marks: Column, opening: tuple[str, ...]) -> Column:
-    """Deepest nesting in a string made only of opening and closing marks."""
-    chars = F.filter(F.split(marks, ""), lambda c: c != "")
-    init = F.struct(F.lit(0).alias("d"), F.lit(0).alias("m"))
+#: Gives ``(path, type, sample)`` of every leaf in a frame.
+Leaves = Callable[[pd.DataFrame], Iterable[tuple[str, str, str | None]]]
 
-    def step(acc: Column, c: Column) -> Column:
-        d = acc["d"] + F.when(c.isin(*opening), 1).otherwise(-1)
-        return F.struct(d.alias("d"), F.greatest(acc["m"], d).alias("m"))
 
-    return F.aggregate(chars, init, step, lambda acc: acc["m"])
+def document_leaves() -> Leaves:
+    """Reads leaves from documents in the column ``json``, whose numbers are marked.
 
-
-def nesting_depth(text: Column) -> Column:
-    """Deepest bracket nesting of JSON text, ignoring brackets inside strings."""
-    brackets = F.regexp_replace(F.regexp_replace(text, STRING_LITERAL, ""), r"[^\[\]{}]", "")
-    return _max_nesting(brackets, ("{", "["))
-
-
-def document_depth(text: Column, v: Column) -> Column:
-    """Deepest container nesting of a parsed document.
-
-    Counted on the document's variant schema, which is much shorter than its
-    text (array elements of one shape share one entry). A schema that shows a
-    ``VARIANT`` hides the shapes of a mixed array, so such documents fall back
-    to counting the brackets of their text. Quoted field names are removed first.
+    Types have Python's names. Strings are sampled unchanged, numbers as written,
+    booleans as True or False, and nulls not at all. The functions are defined in here
+    so that they reach executors on which this package is not installed.
     """
-    schema = F.schema_of_variant(v)
-    marks = F.regexp_replace(F.regexp_replace(schema, r"`(?:[^`]|``)*+`", ""), r"[^<>]", "")
-    return F.when(schema.contains("VARIANT"), nesting_depth(text)).otherwise(_max_nesting(marks, ("<",)))
-
-
-def leaf_type(v: Column) -> Column:
-    """Python-style type name of a leaf: str, int, float, bool or NoneType."""
-    s = F.schema_of_variant(v)
-    text = F.try_variant_get(v, "$", "string")
-    return (
-        F.when((s == "STRING") & text.startswith(NUMBER_MARK), F.when(text.rlike("[.eE]"), "float").otherwise("int"))
-        .when(s == "STRING", "str")
-        .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "int")
-        .when(s.startswith("DECIMAL") & s.endswith(",0)"), "int")
-        .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), "float")
-        .when(s == "BOOLEAN", "bool")
-        .when(s == "VOID", "NoneType")
-        .otherwise(F.lower(s))
-    )
 
+    def leaf(path: str, value: object) -> tuple[str, str, str | None]:
+        if isinstance(value, str) and value.startswith(NUMBER_MARK):
+            return path, "float" if any(c in value for c in ".eE") else "int", value.lstrip(NUMBER_MARK)
+        return path, type(value).__name__, None if value is None else str(value)
 
-def leaf_text(v: Column, kind: Column) -> Column:
-    """Sample text of a leaf: strings unchanged, numbers as written, booleans True/False."""
-    txt = text_at(v, "$")
-    return (
-        F.when(kind == "NoneType", F.lit(None).cast("string"))
-        .when(kind == "bool", F.when(txt == "true", "True").otherwise("False"))
-        .otherwise(txt)
-    )
-
+    def leaves(frame: pd.DataFrame) -> Iterator[tuple[str, str, str | None]]:
+        for document in frame["json"]:
+            nodes = list(json.loads(document).items())
+            while nodes:
+                path, value = nodes.pop()
+                if isinstance(value, dict):
+                    nodes += [(f"{path}.{key}", child) for key, child in value.items()]
+                elif isinstance(value, list):
+                    nodes += [(path, child) for child in value]
+                else:
+                    yield leaf(path, value)
 
-def leaves(docs: DataFrame, depth: int, v: str = "v") -> DataFrame:
-    """One row per leaf value: ``path``, ``v`` (variant)."""
-    nodes = docs.select(F.lit(None).cast("string").alias("path"), F.col(v).alias("v"))
-    for _ in range(depth):
-        obj = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
-        arr = F.try_variant_get(F.col("v"), "$", "array<variant>")
-        kids = (
-            F.when(obj.isNotNull(), F.transform(
-                F.map_entries(obj),
-                lambda e: F.struct(F.concat_ws(".", F.col("path"), e["key"]).alias("path"), e["value"].alias("v")),
-            ))
-            .when(arr.isNotNull(), F.transform(arr, lambda x: F.struct(F.col("path").alias("path"), x.alias("v"))))
-            .otherwise(F.array(F.struct(F.col("path").alias("path"), F.col("v").alias("v"))))
-        )
-        nodes = nodes.select(F.inline(kids))
-    return nodes
+    return leaves
 
 
-def path_summaries(leaf_rows: DataFrame, max_samples: int) -> DataFrame:
-    """What each task knows of its leaves (``path``, ``type``, ``sample``).
+def path_summaries(leaf_rows: DataFrame, max_samples: int, leaves: Leaves | None = None) -> DataFrame:
+    """What each task knows of its leaves: rows of ``path``, ``type`` and ``sample``, or what ``leaves`` finds in them.
 
     The result has two kinds of row: ``path, type, n`` with a count, and
     ``path, sample`` with one of the task's lowest different values at that path.
     """
 
     def summarise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.DataFrame({"path": [], "type": [], "n": []})
-        lowest = pd.DataFrame({"path": [], "sample": []})
+        counts, lowest = Counter(), defaultdict(list)
         for frame in frames:
-            new = frame.groupby(["path", "type"], as_index=False).size().rename(columns={"size": "n"})
-            counts = pd.concat([counts, new]).groupby(["path", "type"], as_index=False)["n"].sum()
-            values = frame.loc[frame["sample"].notna(), ["path", "sample"]]
-            values = pd.concat([lowest, values.drop_duplicates()]).drop_duplicates()
-            lowest = values.sort_values(["path", "sample"]).groupby("path").head(max_samples)
+            found = frame[["path", "type", "sample"]].itertuples(index=False, name=None) if leaves is None else leaves(frame)
+            for path, kind, sample in found:
+                counts[path, kind] += 1
+                held = lowest[path]
+                if sample is not None and (len(held) < max_samples or sample < held[-1]) and sample not in held:
+                    insort(held, sample)
+                    del held[max_samples:]
+        rows = [(path, kind, n, None) for (path, kind), n in counts.items()]
+        rows += [(path, None, 0, sample) for path, held in lowest.items() for sample in held]
         strings = dict.fromkeys(["path", "type", "sample"], object)
-        yield counts.assign(sample=None).astype(strings)
-        yield lowest.assign(type=None, n=0).astype(strings)
+        yield pd.DataFrame(rows, columns=["path", "type", "n", "sample"]).astype({**strings, "n": "int64"})
 
     return leaf_rows.mapInPandas(summarise, "path string, type string, n long, sample string")
 
 
 def profile_documents(texts: DataFrame, text: str = "doc", max_samples: int = 3) -> DataFrame:
-    """Profile JSON object texts: ``path, types, occurrences, samples`` per leaf path.
-
-    Runs one job while building the plan, for the nesting depth.
-    """
-    parsed = texts.select(F.col(text).alias("_t"), try_parse_document(text).alias("v"))
-    parsed = computed_once(parsed.withColumn("_ok", is_json_object(F.col("_t"), F.col("v"))))
-    parsed = parsed.filter("_ok").drop("_ok")
-    depth = parsed.agg(F.max(document_depth(F.col("_t"), F.col("v")))).first()[0] or 0
-    lv = leaves(parsed.select("v"), int(depth)).filter(F.col("path").isNotNull())
-    lv = lv.withColumn("type", leaf_type(F.col("v")))
-    lv = lv.select("path", "type", leaf_text(F.col("v"), F.col("type")).alias("sample"))
+    """Profile JSON object texts: ``path, types, occurrences, samples`` per leaf path."""
+    parsed = texts.select(F.col(text).alias("_t"), try_parse_document(text).alias("v")).withColumn("json", F.to_json("v"))
+    parsed = computed_once(parsed.withColumn("_ok", json_object_check("_t", F.col("v"), F.col("json"))))
     samples = F.array_sort(F.collect_set("sample"))  # at most max_samples values a task
-    return path_summaries(lv, max_samples).groupBy("path").agg(
+    return path_summaries(parsed.filter("_ok").select("json"), max_samples, document_leaves()).groupBy("path").agg(
         F.array_sort(F.collect_set("type")).alias("types"),
         F.sum("n").alias("occurrences"),
         F.slice(samples, 1, max_samples).alias("samples"),

@@ -1,10 +1,13 @@
 """Documents are parsed, and written as canonical text, once for all uses of a query."""
 
+import json
 
+from pyspark.sql import functions as F
 
 from compare import parses
 from registry_lake.functions.json import content_hash, try_parse_document
 from registry_lake.plans import loads as L
+from registry_lake.plans import profile as P
 from registry_lake.sources.tables import read_feed, read_raw
 
 DATA = "/root/testdata/sf0.001"
@@ -17,3 +20,9 @@ def test_canonical_text_is_computed_once(spark):
 
 def test_change_summary_reads_parsed_rows(spark):
     assert parses(L.feed_change_summary(read_raw(spark, DATA), read_feed(spark, DATA))) == 0
+
+
+def test_profile_runs_no_job_of_its_own(spark):
+    """Made-up text that would fail a job that parses it."""
+    df = spark.createDataFrame([(json.dumps({"a": [1]}),)], "doc string").withColumn("doc", F.concat("doc", F.raise_error(F.lit("read too early")).cast("string")))
+    P.json_path_groups(P.profile_documents(df))
