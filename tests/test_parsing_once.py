@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from compare import parses
+from registry_lake import jobs
 from registry_lake.functions.json import content_hash, try_parse_document
 from registry_lake.plans import loads as L
 from registry_lake.plans import profile as P
@@ -26,3 +27,7 @@ def test_profile_runs_no_job_of_its_own(spark):
     """Made-up text that would fail a job that parses it."""
     df = spark.createDataFrame([(json.dumps({"a": [1]}),)], "doc string").withColumn("doc", F.concat("doc", F.raise_error(F.lit("read too early")).cast("string")))
     P.json_path_groups(P.profile_documents(df))
+
+
+def test_validation_and_quarantine_share_one_parse(spark):
+    assert parses(jobs.export_validation(spark, DATA)) == 0
