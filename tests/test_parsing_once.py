@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from compare import parses
 from registry_lake import jobs
 from registry_lake.functions.json import content_hash, try_parse_document
+from registry_lake.plans import history as H
 from registry_lake.plans import loads as L
 from registry_lake.plans import profile as P
 from registry_lake.sources.tables import read_feed, read_raw
@@ -31,3 +32,7 @@ def test_profile_runs_no_job_of_its_own(spark):
 
 def test_validation_and_quarantine_share_one_parse(spark):
     assert parses(jobs.export_validation(spark, DATA)) == 0
+
+
+def test_entity_change_fields_read_parsed_rows(spark):
+    assert parses(H.entity_change_fields(read_raw(spark, DATA), read_feed(spark, DATA))) == 0
