@@ -36,3 +36,7 @@ def test_validation_and_quarantine_share_one_parse(spark):
 
 def test_entity_change_fields_read_parsed_rows(spark):
     assert parses(H.entity_change_fields(read_raw(spark, DATA), read_feed(spark, DATA))) == 0
+
+
+def test_participation_trend_reads_parsed_rows(spark):
+    assert parses(H.participation_trend(read_raw(spark, DATA), read_feed(spark, DATA))) == 0
