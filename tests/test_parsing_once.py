@@ -40,3 +40,7 @@ def test_entity_change_fields_read_parsed_rows(spark):
 
 def test_participation_trend_reads_parsed_rows(spark):
     assert parses(H.participation_trend(read_raw(spark, DATA), read_feed(spark, DATA))) == 0
+
+
+def test_version_history_reads_parsed_rows(spark):
+    assert parses(H.entity_version_history(read_raw(spark, DATA), read_feed(spark, DATA))) == 0
