@@ -44,3 +44,7 @@ def test_participation_trend_reads_parsed_rows(spark):
 
 def test_version_history_reads_parsed_rows(spark):
     assert parses(H.entity_version_history(read_raw(spark, DATA), read_feed(spark, DATA))) == 0
+
+
+def test_contract_history_reads_parsed_rows(spark):
+    assert parses(H.pharmacy_contract_history(read_raw(spark, DATA), read_feed(spark, DATA))) == 0
