@@ -48,3 +48,9 @@ def test_version_history_reads_parsed_rows(spark):
 
 def test_contract_history_reads_parsed_rows(spark):
     assert parses(H.pharmacy_contract_history(read_raw(spark, DATA), read_feed(spark, DATA))) == 0
+
+
+def test_groups_run_no_job_of_their_own(spark):
+    """Made-up failure of every job that reads the feed."""
+    feed = read_feed(spark, DATA).withColumn("doc", F.concat("doc", F.raise_error(F.lit("read too early")).cast("string")))
+    P.json_path_groups(P.json_path_profile(feed))
