@@ -29,8 +29,10 @@ from pyspark.sql import types as T
 
 from registry_lake.plans.feed import classify_records
 from registry_lake.plans.loads import LoadResult, apply_load
-from registry_lake.plans.reports import participation_overview
+from registry_lake.plans.marts import fact_provider_participation
+from registry_lake.plans.reports import participation_overview_from_fact
 from registry_lake.plans.staging import parse_raw
+from registry_lake.session import written_once
 from registry_lake.sources.tables import FEED_SCHEMA
 from registry_lake.sources.warehouse import Warehouse
 
@@ -120,7 +122,9 @@ def ingest_stream(
 
 def republish_participation_overview(wh: Warehouse, result: LoadResult) -> None:
     """Rebuild the participation report from the raw table the load just published."""
-    report = participation_overview(parse_raw(wh.current_raw()))
+    # The report reads its rows several times, to count and to sort them.
+    fact = written_once(fact_provider_participation(parse_raw(wh.current_raw())), "participation-fact")
+    report = participation_overview_from_fact(fact)
     report.write.mode("overwrite").parquet(report_path(wh, result.load_id))
 
 

@@ -10,7 +10,9 @@ from registry_lake.functions.json import content_hash, try_parse_document
 from registry_lake.plans import history as H
 from registry_lake.plans import loads as L
 from registry_lake.plans import profile as P
-from registry_lake.sources.tables import read_feed, read_raw
+from registry_lake.sources.tables import read_feed, read_load_history, read_raw, table_path
+from registry_lake.sources.warehouse import Warehouse
+from registry_lake.streaming import ingest
 
 DATA = "/root/testdata/sf0.001"
 
@@ -54,3 +56,11 @@ def test_groups_run_no_job_of_their_own(spark):
     """Made-up failure of every job that reads the feed."""
     feed = read_feed(spark, DATA).withColumn("doc", F.concat("doc", F.raise_error(F.lit("read too early")).cast("string")))
     P.json_path_groups(P.json_path_profile(feed))
+
+
+def test_report_after_a_load_reads_parsed_rows(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path)).initialize(table_path(DATA, "raw_entities"), read_load_history(spark, DATA))
+    seen, report = [], ingest.participation_overview_from_fact
+    monkeypatch.setattr(ingest, "participation_overview_from_fact", lambda fact: seen.append(parses(fact)) or report(fact))
+    ingest.republish_participation_overview(wh, L.LoadResult(0, "made up", "COMPLETED", 0))
+    assert seen == [0]
