@@ -112,10 +112,11 @@ def text_slices(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[tu
     The texts come as UTF-8 bytes; a null text comes as an empty one.
     """
     for batch in batches:
-        texts = [t or b"" for t in batch.column(text_col).cast(pa.binary()).to_pylist()]
-        lo = size = 0
-        for i, text in enumerate(texts):
-            size += len(text)
-            if size >= SLICE_BYTES or i == len(texts) - 1:
-                yield batch.slice(lo, i + 1 - lo), texts[lo: i + 1]
-                lo, size = i + 1, 0
+        column = batch.column(text_col).cast(pa.binary())
+        texts, lo, size = [], 0, 0
+        for i, text in enumerate(column):
+            texts.append(text.as_py() or b"")
+            size += len(texts[-1])
+            if size >= SLICE_BYTES or i == len(column) - 1:
+                yield batch.slice(lo, i + 1 - lo), texts
+                texts, lo, size = [], i + 1, 0

@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
@@ -66,9 +65,9 @@ def train_ftrl(
         zs, p = z[at], penalty[at]
         return np.where(np.abs(zs) <= p, 0.0, -(zs - np.sign(zs) * p) / ((beta + np.sqrt(n[at])) / alpha + l2))
 
-    rows = [np.append(r, np.int32(bias)) for r in rows]
     for _ in range(epochs):
-        for at, label in zip(rows, labels):
+        for row, label in zip(rows, labels):
+            at = np.append(row, np.int32(bias))
             w = weights(at)
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
             before = n[at]
@@ -145,13 +144,13 @@ def score_toxicity(df: DataFrame, model: Model, text_col: str = "text") -> DataF
     """
     ship_package(df.sparkSession)
 
-    @F.pandas_udf("double")
-    def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = np.zeros(1 << FEATURE_BITS)
         table[model.features] = model.weights
         for texts in parts:
-            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["t"])
+            batch = pa.RecordBatch.from_arrays([texts], names=["t"])
             scores = [score_texts(own, table, model.intercept) for _, own in text_slices(iter([batch]), "t")]
-            yield pd.Series(np.concatenate(scores) if scores else [], dtype=float)
+            yield pa.array(np.concatenate(scores) if scores else [], pa.float64())
 
     return df.withColumn("score", score(F.col(text_col)))

@@ -2,12 +2,15 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from registry_lake.llm import queries as Q
 from registry_lake.llm.decontamination import ItemFinder, edit_distance_within, find_items, plain
+from registry_lake.llm.text_arrays import SLICE_BYTES, text_slices
 from registry_lake.llm.toxicity import Model, fit_toxicity, score_texts, score_toxicity, text_features
 
 
@@ -106,3 +109,14 @@ def test_items_with_the_same_id_column_as_documents(spark):
     table = spark.createDataFrame([(1, f"Before. {passage} after"), (2, "nothing to find here")], "doc_id long, text string")
     items = spark.createDataFrame([(9, passage)], "doc_id long, text string")
     assert [(r.doc_id, r.item_doc_id) for r in find_items(table, items, item_col="doc_id").collect()] == [(1, 9)]
+
+
+def test_texts_are_taken_from_a_batch_slice_by_slice():
+    """Made-up texts of 40 MB in one batch: only those of the current and the next slice are copied."""
+    batch = pa.RecordBatch.from_arrays([pa.array(["x" * 100_000] * 399 + [None])], names=["t"])
+    tracemalloc.start()
+    sizes = [sum(map(len, texts)) for _, texts in text_slices(iter([batch]), "t")]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(sizes) == 39_900_000
+    assert peak < 3 * SLICE_BYTES
