@@ -168,3 +168,27 @@ def test_new_landing_file_under_an_old_name_loads(spark, tmp_path):
         content = bytearray(f'{{"coveredEntities": [{{"ceId": {day}}}]}}'.encode())
         load_landing_files(wh, spark.createDataFrame([("/in/export.json", TIME + dt.timedelta(day), len(content), content)], schema))
     assert sorted(r.ce_id for r in wh.current_raw().collect()) == [0, 1] and wh.applied().count() == 2
+
+
+def test_landing_files_share_their_jobs(spark, tmp_path):
+    """Made-up exports that change, repeat and take back one entity's document, between files that cannot load."""
+    from registry_lake.plans.landing_load import load_landing_files
+
+    wh = warehouse(spark, tmp_path, [(1, '{"ceId": 1, "n": 0}', "h"), (2, '{"ceId": 2}', None)], compact_after=4)
+    texts = ['{"n": 0, "ceId": 1}', '{"ceId": 1, "n": 1}\n{"ceId": 2, "n": 1}', '{"n": 1, "ceId": 1}', '{"n": 5}', "", '{"ceId": 1, "n": 0}', '{"ceId": 3}\n{"ceId": 3, "n": 1}']
+    rows = [(f"/in/{i}.jsonl", TIME + dt.timedelta(i), len(t), bytearray(t.encode())) for i, t in enumerate(texts)]
+    files = spark.createDataFrame(rows, "path string, modification_time timestamp_ntz, length bigint, content binary")
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("landing", "landing")
+    results = load_landing_files(wh, files)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs.getJobIdsForGroup("landing")) < 5 * len(texts)
+    assert [(r.load_id, r.records_processed) for r in results] == [(1, 1), (2, 2), (3, 1), (4, 0), (5, 0), (6, 1), (7, 1)]
+    assert [r.error_message for r in results if r.status == "ERROR"] == [
+        "/in/3.jsonl: record at position 0 is missing_key", "/in/4.jsonl: record at position -1 is unparsable"]
+    changes = {n: sorted(r.ce_id for r in spark.read.parquet(wh.raw_path(n)).filter("ce_id is not null").collect()) for n in (1, 2, 3, 6, 7)}
+    assert changes == {1: [], 2: [1], 3: [], 6: [1], 7: [3]}
+    for at in (wh, Warehouse(spark, wh.root)):
+        assert {r.ce_id: (r._loaded_at, r.data) for r in at.current_raw().collect()} == {
+            1: (TIME + dt.timedelta(5), texts[5]), 2: (TIME, '{"ceId": 2}'), 3: (TIME + dt.timedelta(6), '{"ceId": 3}')}
+    assert load_landing_files(Warehouse(spark, wh.root), files) == []
