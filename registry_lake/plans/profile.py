@@ -1,14 +1,13 @@
 """Structure profile of JSON records: every leaf path, the value types seen, counts and samples.
 
-Spark parses and checks the documents. Each task then walks its documents' leaves (an
-object's key extends the path, an array's element keeps it) and reduces them to one
-count per path and type and the lowest few values per path. Only these are shuffled,
-however many different values a path has.
+Each task reads its documents, walks their leaves (an object's key extends the path, an
+array's element keeps it) and reduces them to one count per path and type and the lowest
+few values per path. Only these summaries are shuffled, however many different values a
+path has.
 """
 
 from __future__ import annotations
 
-import json
 from bisect import insort
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -17,30 +16,36 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake.functions.json import NUMBER_MARK, is_json_object, json_object_check, try_parse_document
-from registry_lake.operators.relational import computed_once
-
+from registry_lake.functions.documents import document_decoder
+from registry_lake.functions.json import NUMBER_MARK, is_json_object, try_parse_document
 
 #: Gives ``(path, type, sample)`` of every leaf in a frame.
 Leaves = Callable[[pd.DataFrame], Iterable[tuple[str, str, str | None]]]
 
 
 def document_leaves() -> Leaves:
-    """Reads leaves from documents in the column ``json``, whose numbers are marked.
+    """Reads leaves from the JSON objects in the column ``doc``; other text has none.
 
     Types have Python's names. Strings are sampled unchanged, numbers as written,
     booleans as True or False, and nulls not at all. The functions are defined in here
     so that they reach executors on which this package is not installed.
     """
 
+    make_decoder, mark = document_decoder(), NUMBER_MARK
+
     def leaf(path: str, value: object) -> tuple[str, str, str | None]:
-        if isinstance(value, str) and value.startswith(NUMBER_MARK):
-            return path, "float" if any(c in value for c in ".eE") else "int", value.lstrip(NUMBER_MARK)
+        if isinstance(value, str) and value.startswith(mark):
+            return path, "float" if any(c in value for c in ".eE") else "int", value.lstrip(mark)
         return path, type(value).__name__, None if value is None else str(value)
 
     def leaves(frame: pd.DataFrame) -> Iterator[tuple[str, str, str | None]]:
-        for document in frame["json"]:
-            nodes = list(json.loads(document).items())
+        decode = make_decoder()
+        for text in frame["doc"]:
+            try:
+                document = None if text is None else decode(text)
+            except ValueError:
+                continue
+            nodes = list(document.items()) if isinstance(document, dict) else []
             while nodes:
                 path, value = nodes.pop()
                 if isinstance(value, dict):
@@ -70,8 +75,9 @@ def path_summaries(leaf_rows: DataFrame, max_samples: int, leaves: Leaves | None
                 if sample is not None and (len(held) < max_samples or sample < held[-1]) and sample not in held:
                     insort(held, sample)
                     del held[max_samples:]
-        rows = [(path, kind, n, None) for (path, kind), n in counts.items()]
-        rows += [(path, None, 0, sample) for path, held in lowest.items() for sample in held]
+        valid = lambda text: text.encode("utf-8", "replace").decode()  # an escape can name half a character
+        rows = [(valid(path), kind, n, None) for (path, kind), n in counts.items()]
+        rows += [(valid(path), None, 0, valid(sample)) for path, held in lowest.items() for sample in held]
         strings = dict.fromkeys(["path", "type", "sample"], object)
         yield pd.DataFrame(rows, columns=["path", "type", "n", "sample"]).astype({**strings, "n": "int64"})
 
@@ -80,10 +86,8 @@ def path_summaries(leaf_rows: DataFrame, max_samples: int, leaves: Leaves | None
 
 def profile_documents(texts: DataFrame, text: str = "doc", max_samples: int = 3) -> DataFrame:
     """Profile JSON object texts: ``path, types, occurrences, samples`` per leaf path."""
-    parsed = texts.select(F.col(text).alias("_t"), try_parse_document(text).alias("v")).withColumn("json", F.to_json("v"))
-    parsed = computed_once(parsed.withColumn("_ok", json_object_check("_t", F.col("v"), F.col("json"))))
     samples = F.array_sort(F.collect_set("sample"))  # at most max_samples values a task
-    return path_summaries(parsed.filter("_ok").select("json"), max_samples, document_leaves()).groupBy("path").agg(
+    return path_summaries(texts.select(F.col(text).cast("binary").alias("doc")), max_samples, document_leaves()).groupBy("path").agg(
         F.array_sort(F.collect_set("type")).alias("types"),
         F.sum("n").alias("occurrences"),
         F.slice(samples, 1, max_samples).alias("samples"),
