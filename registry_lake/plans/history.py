@@ -7,11 +7,14 @@ parsed documents; nothing keeps a full state per load.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from registry_lake.functions.columns import END_OF_TIME, ts_lit
-from registry_lake.functions.json import canonical_json, elements_at, text_at
+from registry_lake.functions.documents import FIELD_HASHES
+from registry_lake.functions.json import elements_at, text_at
 from registry_lake.plans.loads import Fields, feed_records, replay_events
 
 
@@ -24,12 +27,12 @@ def _text(path: str):
     return lambda parsed, text: text_at(parsed, path)
 
 
-def entity_versions(raw: DataFrame, feed: DataFrame, fields: Fields) -> tuple[DataFrame, DataFrame]:
+def entity_versions(raw: DataFrame, feed: DataFrame, fields: Fields, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """One row per change of an entity's stored document, with its number and the time of the next one.
 
     Also returns the loaded files (``source``, ``run_ts``, ``rank``).
     """
-    ev, files = replay_events(raw, feed_records(feed), fields)
+    ev, files = replay_events(raw, feed_records(feed), fields, keys)
     versions = ev.filter("is_version").withColumns({
         "version_sequence": F.row_number().over(_in_order()).cast("bigint"), "next_at": F.lead("loaded_at").over(_in_order()),
         "is_current": F.lead(F.lit(1)).over(_in_order()).isNull(),
@@ -41,7 +44,7 @@ def entity_version_history(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """Type-2 history: one dated version per change of each entity's stored document."""
     versions, _ = entity_versions(raw, feed, {
         "registry_id": _text("$.id340B"), "entity_name": _text("$.name"), "participating": _text("$.participating"), "edited": _text("$.editDate"),
-    })
+    }, ["name", "participating", "editDate"])
     return versions.select(
         "ce_id", "version_sequence", F.col("loaded_at").alias("valid_from"), F.coalesce("next_at", ts_lit(END_OF_TIME)).alias("valid_to"),
         "is_current", F.col("registry_id").alias("id_340b"), "entity_name", F.col("participating").cast("boolean").alias("is_participating"),
@@ -51,8 +54,8 @@ def entity_version_history(raw: DataFrame, feed: DataFrame) -> DataFrame:
 
 def _field_hashes(parsed: Column, text: Column) -> Column:
     """Top-level keys with a hash of each value's canonical JSON; a key that holds null stays."""
-    entries = F.coalesce(F.try_variant_get(parsed, "$", "map<string,variant>"), F.create_map().cast("map<string,variant>"))
-    return F.transform_values(entries, lambda _, v: F.unhex(F.md5(F.coalesce(canonical_json(v), F.lit("null")))))
+    hashes = F.try_variant_get(parsed, f"$.{FIELD_HASHES}", "map<string,string>")
+    return F.transform_values(F.coalesce(hashes, F.create_map().cast("map<string,string>")), lambda _, h: F.unhex(h))
 
 
 def entity_change_fields(raw: DataFrame, feed: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def entity_change_fields(raw: DataFrame, feed: DataFrame) -> DataFrame:
 
     Values are compared as JSON values; a missing key differs from one that holds null.
     """
-    versions, _ = entity_versions(raw, feed, {"fields": _field_hashes})
+    versions, _ = entity_versions(raw, feed, {"fields": _field_hashes}, [FIELD_HASHES])
     pairs = versions.withColumn("before", F.lag("fields").over(_in_order())).filter("status = 'changed'")
     differs = lambda k: ~F.try_element_at("fields", k).eqNullSafe(F.try_element_at("before", k))
     changed = F.filter(F.array_union(F.map_keys("fields"), F.map_keys("before")), differs)
@@ -82,7 +85,7 @@ def pharmacy_contract_history(raw: DataFrame, feed: DataFrame) -> DataFrame:
     Each contract's versions are compared with one another, so an entity with very many
     contracts is spread over many tasks.
     """
-    versions, _ = entity_versions(raw, feed, {"contracts": _contracts})
+    versions, _ = entity_versions(raw, feed, {"contracts": _contracts}, ["contractPharmacies"])
     dates = ["begin_date", "certified_decertified_date"]
     listed = versions.select("ce_id", "version_sequence", "loaded_at", "next_at", "is_current", F.inline("contracts")).groupBy(
         "ce_id", "pharmacy_id", "contract_id", "version_sequence", "loaded_at", "next_at", "is_current"
@@ -110,7 +113,7 @@ def participation_trend(raw: DataFrame, feed: DataFrame) -> DataFrame:
     These changes are summed by load and type; running sums over that small table
     then give the state after each load.
     """
-    versions, files = entity_versions(raw, feed, {"type": _text("$.entityType"), "participating": _text("$.participating")})
+    versions, files = entity_versions(raw, feed, {"type": _text("$.entityType"), "participating": _text("$.participating")}, ["entityType", "participating"])
     active = F.coalesce(F.col("participating").cast("boolean"), F.lit(False))
     moves = versions.select("ce_id", "rank", "type", active.alias("active")).withColumns({
         "old_type": F.lag("type").over(_in_order()), "old_active": F.coalesce(F.lag("active").over(_in_order()), F.lit(False)),
