@@ -44,7 +44,7 @@ def entity_version_history(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """Type-2 history: one dated version per change of each entity's stored document."""
     versions, _ = entity_versions(raw, feed, {
         "registry_id": _text("$.id340B"), "entity_name": _text("$.name"), "participating": _text("$.participating"), "edited": _text("$.editDate"),
-    }, ["name", "participating", "editDate"])
+    }, ["id340B", "name", "participating", "editDate"])
     return versions.select(
         "ce_id", "version_sequence", F.col("loaded_at").alias("valid_from"), F.coalesce("next_at", ts_lit(END_OF_TIME)).alias("valid_to"),
         "is_current", F.col("registry_id").alias("id_340b"), "entity_name", F.col("participating").cast("boolean").alias("is_participating"),
