@@ -192,3 +192,10 @@ def test_landing_files_share_their_jobs(spark, tmp_path):
         assert {r.ce_id: (r._loaded_at, r.data) for r in at.current_raw().collect()} == {
             1: (TIME + dt.timedelta(5), texts[5]), 2: (TIME, '{"ceId": 2}'), 3: (TIME + dt.timedelta(6), '{"ceId": 3}')}
     assert load_landing_files(Warehouse(spark, wh.root), files) == []
+
+
+def test_records_in_one_split_are_read_by_all_cores(spark):
+    """The rows of one export may all lie in one of the splits of a larger table."""
+    rows = spark.range(0, 640, 1, 16).filter("id < 40").select(F.col("id").alias("pos"), F.format_string('{"ceId": %d}', "id").alias("doc"))
+    tasks = L.checked_records(rows).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) >= spark.sparkContext.defaultParallelism and sum(t["count"] for t in tasks) == 40
