@@ -2,10 +2,12 @@
 
 import json
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from compare import parses
 from registry_lake import jobs
+from registry_lake.functions import documents
 from registry_lake.functions.json import content_hash, try_parse_document
 from registry_lake.plans import history as H
 from registry_lake.plans import loads as L
@@ -64,3 +66,20 @@ def test_report_after_a_load_reads_parsed_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ingest, "participation_overview_from_fact", lambda fact: seen.append(parses(fact)) or report(fact))
     ingest.republish_participation_overview(wh, L.LoadResult(0, "made up", "COMPLETED", 0))
     assert seen == [0]
+
+
+def test_keys_are_checked_only_where_one_may_repeat(monkeypatch):
+    """A check calls Python for every object, which takes longer than reading it."""
+    make, checked = json.JSONDecoder, []
+
+    def decoder(object_pairs_hook=None, **options):
+        hook = object_pairs_hook and (lambda pairs: checked.append(pairs) or object_pairs_hook(pairs))
+        return make(object_pairs_hook=hook, **options)
+
+    monkeypatch.setattr(documents.json, "JSONDecoder", decoder)
+    read = documents._reader(["a"])
+    # Made-up documents; in the third repeated one an escaped colon makes up for the lost one.
+    assert read(pd.Series([b'{"a": {"b": 1.50}, "c": [{"b": 2}]}', b'{"a": "x:y"}']))["hash"].notna().all() and not checked
+    repeated = [b'{"a": 1, "a": 1}', b'{"a": [{"b": ":", "b": 2}]}', b'{"a": 1, "a": "\\u003a"}', b'{"a": 1, "a": "\\u003A"}']
+    assert read(pd.Series(repeated))["hash"].isna().all()
+    assert read(pd.Series([b'{"a": "\\u003a"}', b'{"a": ":"}']))["hash"].nunique() == 1
